@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# White space stripped from both ends of score text, line breaks included.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
-# Leading or trailing white space, line breaks included.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# The only characters a plain decimal number (sign, digits, point, exponent)
+# can hold.  Text made of these alone is then parsed as a double; the parser
+# rejects malformed arrangements such as '1e' or '+-1'.  This keeps the hot
+# path free of regular expressions.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def _col(c) -> Column:
@@ -35,17 +37,19 @@ def to_int32(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove leading and trailing white space, line breaks included."""
-    return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def score_value(c) -> Column:
     """The numeric value of score text as a double, or null when not a number."""
     text = strip_space(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    plain = F.translate(text, NUMBER_CHARS, "") == ""
+    return F.when(plain, text.try_cast("double"))
 
 
 def parse_score(c) -> Column:
-    """Score text to int: decimal value truncated toward zero, else null."""
-    value = score_value(c)
-    in_range = (value > INT_MIN - 1.0) & (value < INT_MAX + 1.0)
-    return F.when(in_range, value.cast("int"))
+    """Score text to int: decimal value truncated toward zero, else null.
+
+    Values beyond the int range become null through ``try_cast``.
+    """
+    return score_value(c).try_cast("int")

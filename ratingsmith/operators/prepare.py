@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsmith.functions.casting import parse_score, to_int32
+from ratingsmith.functions.casting import parse_score, strip_space, to_int32
 
 # Outcomes of the pre-training check, in the order rows are judged.
 OUTCOME_USER = "user_id"
@@ -38,8 +38,8 @@ def cast_text_ratings(raw: DataFrame) -> DataFrame:
     Id text is read as a whole number; anything else becomes null.
     """
     def id_of(c: str):
-        text = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-        return F.when(text.rlike(r"^[+-]?[0-9]{1,19}$"), text.try_cast("bigint"))
+        text = strip_space(c)
+        return F.when(F.translate(text, "0123456789+-", "") == "", text.try_cast("bigint"))
 
     return raw.select(
         to_int32(id_of("user_id")).alias("user_id"),
