@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingsmith import session
 from ratingsmith.operators import stats, topk
 from ratingsmith.plans import inputs
 from ratingsmith.plans import sql as q
@@ -123,10 +124,12 @@ def ratings_leaderboards(
 ) -> DataFrame:
     """The four leaderboards as one table: board, rank, key, label, mean, count.
 
-    All four share one title-statistics subplan; Spark reuses its exchange
-    instead of scanning and aggregating the ratings four times.
+    The per-title statistics are computed once and checkpointed (they are
+    title-sized, not rating-sized); all four boards are derived from that
+    copy instead of scanning and aggregating the ratings four times.
     """
-    items = item_stats_with_catalog(spark, data_dir)
+    session.ensure_checkpoint_dir(spark)
+    items = item_stats_with_catalog(spark, data_dir).checkpoint(eager=True)
 
     def item_board(name: str, best: bool) -> DataFrame:
         return _ranked_items(items, k_items, min_ratings, best).select(

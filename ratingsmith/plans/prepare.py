@@ -14,7 +14,7 @@ from ratingsmith.functions.tags import explode_tags
 from ratingsmith.operators import integrity, prepare, sketches
 from ratingsmith.plans import inputs
 from ratingsmith.plans import sql as q
-from ratingsmith.sources import tables
+from ratingsmith.sources import tables, versioned
 
 
 def cast_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,13 +158,16 @@ def validate_training_ratings(spark: SparkSession, data_dir: str, out_dir: str |
     its reason, are the quarantine.  The counts are read from what was
     written.
     """
-    path = out_dir or session.work_dir(spark, "validated_ratings")
-    write_validated(inputs.merged(spark, data_dir), path)
+    path = write_validated(inputs.merged(spark, data_dir), out_dir or session.work_dir(spark, "validated_ratings"))
     return prepare.outcome_counts(spark.read.parquet(path))
 
 
-def write_validated(merged: DataFrame, path: str) -> None:
-    prepare.with_outcome(merged).write.mode("overwrite").partitionBy("outcome").parquet(path)
+def write_validated(merged: DataFrame, path: str) -> str:
+    """Write judged rows partitioned by outcome as the next version; return its folder."""
+    judged = prepare.with_outcome(merged)
+    return versioned.write_next_with(
+        merged.sparkSession, path, lambda target: judged.write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    )
 
 
 def read_training(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ratingsmith import session
 from ratingsmith.operators import candidates, factors, prepare
 from ratingsmith.plans import inputs
 from ratingsmith.plans import prepare as prepare_plans
-from ratingsmith.sources import reports
+from ratingsmith.sources import reports, versioned
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,15 @@ class Trained:
     def model(self) -> ALSModel:
         return ALSModel.load(self.model_path)
 
+    def rated(self, spark: SparkSession) -> DataFrame:
+        """(user, item) of every merged row with both ids, whatever the score.
+
+        Read from the validated table's 'kept' and 'rating' partitions, so the
+        rating text is not parsed again.
+        """
+        kept = [prepare.OUTCOME_KEPT, prepare.OUTCOME_RATING]
+        return spark.read.parquet(self.training_path).where(F.col("outcome").isin(kept)).select("user_id", "item_id")
+
 
 _TRAINED: dict[tuple, Trained] = {}
 
@@ -54,8 +63,7 @@ def train(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(
     if done is not None and session.path_exists(spark, done.model_path):
         return done
     base = session.work_dir(spark, "recommender")
-    validated = f"{base}/validated"
-    prepare_plans.write_validated(inputs.merged(spark, data_dir), validated)
+    validated = prepare_plans.write_validated(inputs.merged(spark, data_dir), f"{base}/validated")
     trained = Trained(validated, f"{base}/model")
     model = factors.fit_als(
         trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, params.blocks
@@ -97,10 +105,10 @@ def recommend_series_and_films(
 
     The lists are also exported as one CSV per user and type.
     """
-    model = train(spark, data_dir).model()
-    personal = inputs.personal(spark, data_dir)
-    users = prepare.personal_users(personal)
-    rated = prepare.rated_items(inputs.merged(spark, data_dir), users)
+    trained = train(spark, data_dir)
+    model = trained.model()
+    users = prepare.personal_users(inputs.personal(spark, data_dir))
+    rated = prepare.rated_items(trained.rated(spark), users)
     lists = _lists(spark, data_dir, factors.factor_pool(model, users, pool), rated, k)
     out = out_dir or session.work_dir(spark, "recommendations")
     reports.write_lists_csv(lists, f"{out}/csv")
@@ -120,17 +128,16 @@ def recommend_for_all_raters(
     a user's rows sit in one file per type and min/max statistics on
     ``user_id`` let a reader skip the other files.
     """
-    model = train(spark, data_dir).model()
-    seen = inputs.merged(spark, data_dir).where(F.col("item_id").isNotNull()).select("user_id", "item_id")
+    trained = train(spark, data_dir)
+    model = trained.model()
+    seen = trained.rated(spark)
     lists = _lists(spark, data_dir, factors.factor_pool_all(model, pool), seen, k)
-    out = out_dir or session.work_dir(spark, "recommendations_all")
     parts = max(1, spark.sparkContext.defaultParallelism)
-    (
-        lists.repartitionByRange(parts, "user_id")
-        .sortWithinPartitions("user_id", "type", "rank")
-        .write.mode("overwrite")
-        .partitionBy("type")
-        .parquet(out)
+    laid_out = lists.repartitionByRange(parts, "user_id").sortWithinPartitions("user_id", "type", "rank")
+    out = versioned.write_next_with(
+        spark,
+        out_dir or session.work_dir(spark, "recommendations_all"),
+        lambda target: laid_out.write.mode("errorifexists").partitionBy("type").parquet(target),
     )
     return spark.read.parquet(out).select(
         "user_id", "type", "rank", "item_id", "name", "english_name", "predicted_rating", "rating"

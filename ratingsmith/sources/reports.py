@@ -2,9 +2,9 @@
 
 Both sinks partition the output by ``user_id`` and ``type`` and shuffle each
 (user, type) list to one task, sorted by rank, so every list is one file
-whose rows are in rank order.  Only the lists being written are replaced
-(dynamic partition overwrite), so a rerun gives identical files and leaves
-other users' lists alone.
+whose rows are in rank order.  Each export is written as the next numbered
+version under the target folder and replaces the earlier one for readers;
+earlier files are never deleted, and a rerun writes identical files.
 
 CSV fields holding commas, quotes or line breaks are quoted and quotes are
 doubled, so any CSV reader that follows RFC 4180 reads names back intact.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.text import REPORT_SEPARATOR, decimal_text, report_line
+from ratingsmith.sources import versioned
 
 EXPORT_COLUMNS = ["anime_id", "name", "english_name", "rating"]
 PARTITIONS = ["user_id", "type"]
@@ -25,16 +26,15 @@ def _one_file_per_list(df: DataFrame, order_col: str) -> DataFrame:
     return df.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, order_col)
 
 
-def _overwrite(df: DataFrame):
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-    )
+def _writer(df: DataFrame):
+    return df.write.mode("errorifexists").partitionBy(*PARTITIONS)
+
 
+def write_lists_csv(lists: DataFrame, path: str) -> str:
+    """One CSV with header per (user, type): anime_id,name,english_name,rating.
 
-def write_lists_csv(lists: DataFrame, path: str) -> None:
-    """One CSV with header per (user, type): anime_id,name,english_name,rating."""
+    Returns the folder of the version written.
+    """
     rows = lists.select(
         *PARTITIONS,
         "rank",
@@ -44,17 +44,21 @@ def write_lists_csv(lists: DataFrame, path: str) -> None:
         decimal_text("rating").alias("rating"),
     )
     out = _one_file_per_list(rows, "rank").drop("rank")
-    (
-        _overwrite(out)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("lineSep", "\n")
-        .csv(path)
-    )
+
+    def write(target: str) -> None:
+        (
+            _writer(out)
+            .option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("encoding", "UTF-8")
+            .option("lineSep", "\n")
+            .csv(target)
+        )
+
+    return versioned.write_next_with(lists.sparkSession, path, write)
 
 
 def report_lines(lists: DataFrame) -> DataFrame:
@@ -73,18 +77,21 @@ def report_lines(lists: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_text_reports(lines: DataFrame, path: str) -> None:
+def write_text_reports(lines: DataFrame, path: str) -> str:
     """UTF-8 text files, one per (user, type), LF line ends, final newline."""
     out = _one_file_per_list(lines, "line_no").select(*PARTITIONS, "line")
-    _overwrite(out).option("lineSep", "\n").text(path)
+    return versioned.write_next_with(
+        lines.sparkSession, path, lambda target: _writer(out).option("lineSep", "\n").text(target)
+    )
 
 
 def read_lists_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read every exported CSV under ``path`` back, headers skipped.
+    """Read every exported CSV of the newest export under ``path``, headers skipped.
 
     Rows with fewer than four fields or an empty fourth field are dropped;
     user_id and type come from the folders the files were written to.
     """
+    path = versioned.current_path(spark, path) or path
     schema = "anime_id int, name string, english_name string, rating string, user_id int, type string"
     raw = (
         spark.read.schema(schema)

@@ -1,24 +1,44 @@
-"""A keyed table kept as numbered versions in one folder.
+"""Output folders that are never overwritten in place.
 
-Spark cannot overwrite a Parquet folder it is reading from, so a merge
-writes the merged rows as the next version (``v=<n>``) and readers take the
+Spark cannot overwrite a Parquet folder it is reading from, and a job must
+not delete output it did not make.  So a table or report that is rewritten
+(a keyed merge, a rerun of an export) is kept as numbered versions
+``<path>/v=<n>``: each write goes to the next number and readers take the
 highest complete one (the writer's ``_SUCCESS`` marker decides).  Older
 versions stay for rollback; nothing is deleted.
+
+Streaming batches that may be replayed after a failure write into
+``<path>/batch=<id>/attempt=<uuid>``; readers take one complete attempt per
+batch, so a replayed batch is counted once.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def _jvm_path(spark: SparkSession, path: str, child: str | None = None):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
+    if child is not None:
+        jpath = jvm.org.apache.hadoop.fs.Path(jpath, child)
+    return jpath
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = _jvm_path(spark, path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _complete(spark: SparkSession, fs, jdir) -> bool:
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jdir, "_SUCCESS")))
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete version numbers under ``path``, ascending."""
     jpath, fs = _fs(spark, path)
@@ -28,8 +48,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
+            if _complete(spark, fs, status.getPath()):
                 out.append(int(name[len(_PREFIX):]))
     return sorted(out)
 
@@ -38,17 +57,62 @@ def version_path(path: str, n: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{n:06d}"
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version, or None for a new table."""
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """Path of the newest complete version, or None."""
     vs = versions(spark, path)
-    if not vs:
-        return None
-    return spark.read.parquet(version_path(path, vs[-1]))
+    return version_path(path, vs[-1]) if vs else None
+
+
+def next_path(spark: SparkSession, path: str) -> str:
+    """Path the next version should be written to."""
+    jpath, fs = _fs(spark, path)
+    taken = []
+    if fs.exists(jpath):
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+                taken.append(int(name[len(_PREFIX):]))
+    return version_path(path, (max(taken) + 1) if taken else 1)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version as Parquet, or None for a new table."""
+    current = current_path(spark, path)
+    return None if current is None else spark.read.parquet(current)
 
 
 def write_next(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version and return a DataFrame over it."""
-    vs = versions(spark, path)
-    target = version_path(path, (vs[-1] + 1) if vs else 1)
+    """Write ``df`` as the next Parquet version and return a DataFrame over it."""
+    target = next_path(spark, path)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def write_next_with(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Run ``write(target)`` for the next version's path; return that path."""
+    target = next_path(spark, path)
+    write(target)
+    return target
+
+
+def attempt_path(path: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at one streaming batch."""
+    return f"{path.rstrip('/')}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}"
+
+
+def batch_paths(spark: SparkSession, path: str) -> list[str]:
+    """One complete attempt folder per batch under ``path``."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    chosen = []
+    for batch in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
+        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch=")):
+            continue
+        attempts = sorted(
+            (a for a in fs.listStatus(batch.getPath()) if a.isDirectory() and _complete(spark, fs, a.getPath())),
+            key=lambda a: a.getPath().getName(),
+        )
+        if attempts:
+            chosen.append(attempts[0].getPath().toString())
+    return chosen

@@ -75,8 +75,9 @@ def stream_validate_ratings(
 ) -> DataFrame:
     """Cast and judge streaming ratings; append kept rows and quarantine the rest.
 
-    Each batch is written under its batch id, so a replayed batch overwrites
-    its own earlier attempt instead of appending twice.
+    Each attempt at a batch writes its own folder under the batch id and
+    readers take one complete attempt per batch, so a replayed batch is not
+    counted twice and nothing written earlier is deleted.
     """
     out = _dir(spark, out_dir, "stream_validate_ratings")
     shared = stream_table(spark, data_dir, tables.RATINGS, max_files_per_trigger)
@@ -85,17 +86,24 @@ def stream_validate_ratings(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        part = f"batch={batch_id:010d}"
         kept = batch.where(F.col("outcome") == prepare.OUTCOME_KEPT).drop("outcome")
-        kept.write.mode("overwrite").parquet(f"{out}/training/{part}")
+        kept.write.mode("errorifexists").parquet(versioned.attempt_path(f"{out}/training", batch_id))
         dropped = batch.where(F.col("outcome") != prepare.OUTCOME_KEPT).withColumnRenamed("outcome", "reason")
-        dropped.write.mode("overwrite").parquet(f"{out}/quarantine/{part}")
+        dropped.write.mode("errorifexists").parquet(versioned.attempt_path(f"{out}/quarantine", batch_id))
         batch.unpersist()
 
     run_to_end(judged.writeStream.foreachBatch(append), f"{out}/_checkpoint")
-    kept = spark.read.parquet(f"{out}/training").select(F.lit(prepare.OUTCOME_KEPT).alias("outcome"))
-    dropped = spark.read.parquet(f"{out}/quarantine").select(F.col("reason").alias("outcome"))
-    return prepare.outcome_counts(kept.unionByName(dropped))
+    return prepare.outcome_counts(validated_rows(spark, out))
+
+
+def validated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Outcome of every row written by ``stream_validate_ratings`` so far."""
+    empty = spark.createDataFrame([], "outcome string")
+    training = versioned.batch_paths(spark, f"{out_dir}/training")
+    quarantine = versioned.batch_paths(spark, f"{out_dir}/quarantine")
+    kept = spark.read.parquet(*training).select(F.lit(prepare.OUTCOME_KEPT).alias("outcome")) if training else empty
+    dropped = spark.read.parquet(*quarantine).select(F.col("reason").alias("outcome")) if quarantine else empty
+    return kept.unionByName(dropped)
 
 
 LATEST_COLUMNS = ["anime_id", "fetch_id", "requested_at", "http_status", "error"]
