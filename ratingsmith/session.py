@@ -23,26 +23,28 @@ def _is_local(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Read from ``spark.checkpoint.dir`` (session conf or the SparkContext's
-    checkpoint directory).  A local session without one gets a new folder,
-    which is then registered as the session's checkpoint directory.
+    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    directory).  Only a local session without one gets a new folder, which is
+    then registered as its checkpoint directory.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="ratingsmith-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ratingsmith-checkpoints-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
