@@ -132,9 +132,13 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: str = "anim
 
 
 def lookup_requests(recommended_items: DataFrame, lookups: DataFrame, base_url: str) -> DataFrame:
-    """One request per recommended title without a stored successful answer."""
-    done = lookups.where(is_success()).select(F.col("anime_id").cast("int").alias("item_id")).distinct()
+    """One request per recommended title without a stored successful answer.
+
+    Only the lookups of recommended titles are parsed to judge success.
+    """
     items = recommended_items.select("item_id").where(F.col("item_id").isNotNull()).distinct()
+    relevant = lookups.join(items.select(F.col("item_id").cast("bigint").alias("anime_id")), "anime_id", "left_semi")
+    done = relevant.where(is_success()).select(F.col("anime_id").cast("int").alias("item_id")).distinct()
     return items.join(done, "item_id", "left_anti").select(
         "item_id", F.concat(F.lit(base_url), F.col("item_id").cast("string")).alias("url")
     )

@@ -109,7 +109,8 @@ def recommend_series_and_films(
     model = trained.model()
     users = prepare.personal_users(inputs.personal(spark, data_dir))
     rated = prepare.rated_items(trained.rated(spark), users)
-    lists = _lists(spark, data_dir, factors.factor_pool(model, users, pool), rated, k)
+    session.ensure_checkpoint_dir(spark)
+    lists = _lists(spark, data_dir, factors.factor_pool(model, users, pool), rated, k).checkpoint(eager=True)
     out = out_dir or session.work_dir(spark, "recommendations")
     reports.write_lists_csv(lists, f"{out}/csv")
     return lists
