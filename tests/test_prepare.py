@@ -55,6 +55,7 @@ def test_sketch_estimates_within_five_percent(spark, odd, fn, sql):
 def test_casting_edge_values(spark):
     from ratingsmith.operators.prepare import cast_ratings
 
+    # score texts made up for the test, covering the odd forms people type
     raw = spark.createDataFrame(
         [
             (1, 10, "8"), (1, 10, " 8"), (1, 10, "8 "), (1, 10, "8.7"), (1, 10, "-1"), (1, 10, "1e1"),
