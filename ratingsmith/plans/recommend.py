@@ -29,7 +29,10 @@ class ModelParams:
     max_iter: int = factors.DEFAULT_MAX_ITER
     reg: float = factors.DEFAULT_REG
     seed: int = factors.DEFAULT_SEED
-    blocks: int = 10
+    # User and item blocks of the factorisation; None means the cluster's
+    # default parallelism (at least 10), so a large cluster solves many
+    # blocks at once.  Fixed blocks and seed give the same vectors on refit.
+    blocks: int | None = None
 
 
 @dataclass
@@ -65,9 +68,8 @@ def train(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(
     base = session.work_dir(spark, "recommender")
     validated = prepare_plans.write_validated(inputs.merged(spark, data_dir), f"{base}/validated")
     trained = Trained(validated, f"{base}/model")
-    model = factors.fit_als(
-        trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, params.blocks
-    )
+    blocks = params.blocks or max(10, spark.sparkContext.defaultParallelism)
+    model = factors.fit_als(trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, blocks)
     model.write().save(trained.model_path)
     _TRAINED[key] = trained
     return trained
