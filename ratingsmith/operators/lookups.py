@@ -86,7 +86,7 @@ def is_success() -> Column:
 def last_error(http_status="http_status", error="error", payload="payload") -> Column:
     """A failed lookup's message; 'malformed payload' for a 200 with a bad body."""
     doc = md.parse_document(F.col(payload))
-    bad_body = (F.col(http_status) == 200) & ~F.coalesce(md.is_valid_document(doc), F.lit(False))
+    bad_body = (F.col(http_status) == 200) & ~F.coalesce(md.is_valid_document(doc, F.col(payload)), F.lit(False))
     return F.coalesce(F.col(error), F.when(bad_body, F.lit(md.MALFORMED)))
 
 

@@ -64,6 +64,10 @@ def test_metadata_cases(spark):
         (4, 4, 200, '{"data": {"score": 8', None),
         (5, 5, 404, '{"status": 404}', "HTTP 404"),
         (6, 6, 200, '{"data": null}', None),
+        (7, 7, 200, "{'data': {}}", None),
+        (8, 8, 200, '{"data": {"score": NaN}}', None),
+        (9, 9, 200, '{"data": {}} trailing', None),
+        (10, 10, 200, ' {"data": {"status": "x"}}\n', None),
     ]
     df = spark.createDataFrame(rows, "fetch_id long, anime_id long, http_status int, payload string, error string")
     out = {r["anime_id"]: r for r in lk.item_metadata(df.withColumn("requested_at", F.current_timestamp())).collect()}
@@ -75,3 +79,5 @@ def test_metadata_cases(spark):
     assert out[4]["error"] == "malformed payload" and out[4]["synopsis"] is None
     assert out[5]["error"] == "HTTP 404"
     assert out[6]["error"] is None and out[6]["status"] == na
+    assert [out[i]["error"] for i in (7, 8, 9)] == ["malformed payload"] * 3
+    assert out[10]["error"] is None and out[10]["status"] == "x"
