@@ -5,7 +5,8 @@ not delete output it did not make.  So a table or report that is rewritten
 (a keyed merge, a rerun of an export) is kept as numbered versions
 ``<path>/v=<n>``: each write goes to the next number and readers take the
 highest complete one (the writer's ``_SUCCESS`` marker decides).  Older
-versions stay for rollback; nothing is deleted.
+versions stay for rollback; the only deletions are of versions a streaming
+run wrote itself and has since superseded twice (``OwnVersions``).
 
 Streaming batches that may be replayed after a failure write into
 ``<path>/batch=<id>/attempt=<uuid>``; readers take one complete attempt per
@@ -88,6 +89,36 @@ def write_next(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+class OwnVersions:
+    """Versions written by one run, so that run can drop its own older ones.
+
+    A long-running stream writes a version per micro-batch; keeping only the
+    newest ``keep`` versions it wrote bounds storage.  Versions written by
+    earlier runs are never touched.
+    """
+
+    def __init__(self, keep: int = 2):
+        self.keep = keep
+        self.written: list[str] = []
+
+    def write(self, spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+        target = next_path(spark, path)
+        df.write.mode("errorifexists").parquet(target)
+        self.written.append(target)
+        if len(self.written) > self.keep:
+            old, self.written = self.written[: -self.keep], self.written[-self.keep :]
+            remove_own(spark, old)
+        return spark.read.parquet(target)
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> None:
+    """Delete version folders that the caller itself wrote earlier in this run."""
+    for p in paths:
+        jpath, fs = _fs(spark, p)
+        if fs.exists(jpath):
+            fs.delete(jpath, True)
+
+
 def write_next_with(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Run ``write(target)`` for the next version's path; return that path."""
     target = next_path(spark, path)

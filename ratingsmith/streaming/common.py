@@ -54,11 +54,16 @@ def keep_latest(order: Callable[[], list[Column]], keys: Sequence[str]):
 
 
 def merge_into(path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], after=None):
-    """A ``foreachBatch`` function merging each batch into the table at ``path``."""
+    """A ``foreachBatch`` function merging each batch into the table at ``path``.
+
+    Each merge writes the next version; versions this run wrote earlier are
+    dropped once two newer ones exist, so storage stays bounded.
+    """
+    own = versioned.OwnVersions(keep=2)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = versioned.write_next(spark, merge(versioned.read_current(spark, path), batch), path)
+        merged = own.write(spark, merge(versioned.read_current(spark, path), batch), path)
         if after is not None:
             after(merged, batch_id)
 

@@ -55,10 +55,11 @@ def stream_best_items(
     """A best-titles leaderboard rewritten after every batch of ratings."""
     out = _dir(spark, out_dir, "stream_best_items")
     catalog = inputs.catalog(spark, data_dir)
+    boards = versioned.OwnVersions(keep=2)
 
     def rewrite_board(item_stats: DataFrame, batch_id: int) -> None:
         board = analysis._ranked_items(stats.join_stats_catalog(item_stats, catalog), k, min_ratings, best=True)
-        versioned.write_next(spark, board, f"{out}/leaderboard")
+        boards.write(spark, board, f"{out}/leaderboard")
 
     source = stream_table(spark, data_dir, tables.RATINGS, max_files_per_trigger)
     sink = merge_into(f"{out}/item_stats", lambda cur, upd: replace_by_key(cur, upd, ["item_id"]), after=rewrite_board)
