@@ -35,3 +35,8 @@ def round_score(c, digits: int = 2) -> Column:
     9.380000114440918.
     """
     return F.round(_col(c).cast("double"), digits)
+
+
+def lookup_url(base: str, item_id) -> Column:
+    """The service's title endpoint followed by the id in decimal, no padding."""
+    return F.concat(F.lit(base), _col(item_id).cast("bigint").cast("string"))

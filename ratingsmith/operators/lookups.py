@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingsmith.functions import metadata as md
+from ratingsmith.functions.text import lookup_url
 from ratingsmith.operators.topk import top_k_per_group
 
 
@@ -139,6 +140,4 @@ def lookup_requests(recommended_items: DataFrame, lookups: DataFrame, base_url:
     items = recommended_items.select("item_id").where(F.col("item_id").isNotNull()).distinct()
     relevant = lookups.join(items.select(F.col("item_id").cast("bigint").alias("anime_id")), "anime_id", "left_semi")
     done = relevant.where(is_success()).select(F.col("anime_id").cast("int").alias("item_id")).distinct()
-    return items.join(done, "item_id", "left_anti").select(
-        "item_id", F.concat(F.lit(base_url), F.col("item_id").cast("string")).alias("url")
-    )
+    return items.join(done, "item_id", "left_anti").select("item_id", lookup_url(base_url, "item_id").alias("url"))

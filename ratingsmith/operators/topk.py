@@ -39,3 +39,11 @@ def top_k_per_group(
     """The first k rows of each group under ``order``, ranked 1..k."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+
+
+def sample_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of an input under a stated order, for inspection.
+
+    The order makes the sample repeatable; the limit is the point of it.
+    """
+    return df.orderBy(*order_by).limit(n)

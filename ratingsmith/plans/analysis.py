@@ -40,6 +40,24 @@ def item_stats_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_STATS_WITH_CATALOG_SQL = q.ITEM_STATS_WITH_CATALOG
 
 
+def rating_histogram_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid scores of each value every rated title received.
+
+    Explains a title's mean (a 9.0 from a few tens or from thousands) and
+    shows out-of-range scores per title.  Grouping by (title, score) keeps a
+    very popular title spread over as many groups as it has score values,
+    and the count is partial before the shuffle.
+    """
+    ratings = inputs.ratings(spark, data_dir).where(F.col("item_id").isNotNull() & F.col("rating").isNotNull())
+    return ratings.groupBy("item_id", "rating").agg(F.count(F.lit(1)).alias("num_ratings"))
+
+
+RATING_HISTOGRAM_PER_ITEM_SQL = f"""
+SELECT item_id, rating, COUNT(*) AS num_ratings FROM ({q.CAST_RATINGS})
+WHERE item_id IS NOT NULL AND rating IS NOT NULL GROUP BY item_id, rating
+"""
+
+
 def _ranked_items(items: DataFrame, k: int, min_ratings: int, best: bool) -> DataFrame:
     mean = topk.rounded_mean("avg_rating")
     order = [mean.desc() if best else mean.asc(), F.col("item_id").asc()]

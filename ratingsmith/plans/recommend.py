@@ -145,3 +145,26 @@ def recommend_for_all_raters(
     return spark.read.parquet(out).select(
         "user_id", "type", "rank", "item_id", "name", "english_name", "predicted_rating", "rating"
     )
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str, pool: int = candidates.DEFAULT_POOL, k: int = candidates.DEFAULT_K) -> DataFrame:
+    """Per exported type: catalog titles, titles recommended to anyone, coverage.
+
+    A model that keeps proposing the same few titles shows a low coverage.
+    Computed from every rater's lists (``recommend_for_all_raters``).
+    """
+    lists = recommend_for_all_raters(spark, data_dir, pool, k)
+    per_type = lists.groupBy("type").agg(
+        F.countDistinct("item_id").alias("recommended_titles"),
+        F.countDistinct("user_id").alias("raters"),
+    )
+    types = list(candidates.LIST_ORDER)
+    catalog = inputs.catalog(spark, data_dir).where(F.col("type").isin(types) & F.col("item_id").isNotNull())
+    titles = catalog.groupBy("type").agg(F.countDistinct("item_id").alias("catalog_titles"))
+    return titles.join(per_type, "type", "left").select(
+        "type",
+        "catalog_titles",
+        F.coalesce("recommended_titles", F.lit(0)).cast("bigint").alias("recommended_titles"),
+        F.coalesce("raters", F.lit(0)).cast("bigint").alias("raters"),
+        (F.coalesce("recommended_titles", F.lit(0)) / F.col("catalog_titles")).alias("coverage"),
+    )

@@ -17,6 +17,7 @@ CASES = [
     ("top_genres", analysis.top_genres, analysis.TOP_GENRES_SQL),
     ("top_studios", analysis.top_studios, analysis.TOP_STUDIOS_SQL),
     ("ratings_leaderboards", analysis.ratings_leaderboards, analysis.RATINGS_LEADERBOARDS_SQL),
+    ("rating_histogram_per_item", analysis.rating_histogram_per_item, analysis.RATING_HISTOGRAM_PER_ITEM_SQL),
 ]
 
 

@@ -157,3 +157,27 @@ def test_rated_counts_whatever_the_score(spark):
     merged = spark.createDataFrame([(1, 5, None), (1, 5, 3), (1, None, 4), (2, 6, 1)], "user_id int, item_id int, rating int")
     users = spark.createDataFrame([(1,)], "user_id int")
     assert sorted(tuple(r) for r in prepare.rated_items(merged, users).collect()) == [(1, 5)]
+
+
+def test_sample_rows_follow_the_order(spark, ratings):
+    from ratingsmith.operators.topk import sample_rows
+
+    rows = sample_rows(ratings, ["item_id", "user_id"], 3).collect()
+    assert [(r["item_id"], r["user_id"]) for r in rows] == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_lookup_url_has_no_padding(spark):
+    from ratingsmith.functions.text import lookup_url
+
+    df = spark.createDataFrame([(7,), (40028,)], "item_id int")
+    urls = [r[0] for r in df.select(lookup_url("https://service.test/anime/", "item_id")).collect()]
+    assert urls == ["https://service.test/anime/7", "https://service.test/anime/40028"]
+
+
+def test_generic_quoted_reader_matches_header_names(spark):
+    folder = tempfile.mkdtemp(prefix="quoted-")
+    path = os.path.join(folder, "t.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('b,a\n"x, ""y""",1\n"two\nlines",2\n')
+    rows = csv.read_csv_quoted(spark, path, "b string, a string").collect()
+    assert [(r["a"], r["b"]) for r in rows] == [("1", 'x, "y"'), ("2", "two\nlines")]
