@@ -134,7 +134,10 @@ def recommend_for_all_raters(
     trained = train(spark, data_dir)
     model = trained.model()
     seen = trained.rated(spark)
-    lists = _lists(spark, data_dir, factors.factor_pool_all(model, pool), seen, k)
+    # Stored first: range partitioning samples its input, which would
+    # otherwise score every user a second time.
+    session.ensure_checkpoint_dir(spark)
+    lists = _lists(spark, data_dir, factors.factor_pool_all(model, pool), seen, k).checkpoint(eager=True)
     parts = max(1, spark.sparkContext.defaultParallelism)
     laid_out = lists.repartitionByRange(parts, "user_id").sortWithinPartitions("user_id", "type", "rank")
     out = versioned.write_next_with(
