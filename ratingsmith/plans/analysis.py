@@ -58,7 +58,7 @@ WHERE item_id IS NOT NULL AND rating IS NOT NULL GROUP BY item_id, rating
 """
 
 
-def _ranked_items(items: DataFrame, k: int, min_ratings: int, best: bool) -> DataFrame:
+def ranked_items(items: DataFrame, k: int, min_ratings: int, best: bool) -> DataFrame:
     mean = topk.rounded_mean("avg_rating")
     order = [mean.desc() if best else mean.asc(), F.col("item_id").asc()]
     picked = stats.filter_min(items, "num_ratings", min_ratings)
@@ -67,15 +67,15 @@ def _ranked_items(items: DataFrame, k: int, min_ratings: int, best: bool) -> Dat
 
 def best_items(spark: SparkSession, data_dir: str, k: int = DEFAULT_K_ITEMS, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
     """The k titles with the highest mean among those with >= min_ratings scores."""
-    return _ranked_items(item_stats_with_catalog(spark, data_dir), k, min_ratings, best=True)
+    return ranked_items(item_stats_with_catalog(spark, data_dir), k, min_ratings, best=True)
 
 
 def worst_items(spark: SparkSession, data_dir: str, k: int = DEFAULT_K_ITEMS, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
     """The k titles with the lowest mean among those with >= min_ratings scores."""
-    return _ranked_items(item_stats_with_catalog(spark, data_dir), k, min_ratings, best=False)
+    return ranked_items(item_stats_with_catalog(spark, data_dir), k, min_ratings, best=False)
 
 
-def _ranked_items_sql(k: int, min_ratings: int, direction: str) -> str:
+def ranked_items_sql(k: int, min_ratings: int, direction: str) -> str:
     return f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(avg_rating, 6) {direction}, item_id) AS INTEGER) AS rank,
        item_id, name, english_name, type, avg_rating, num_ratings
@@ -84,8 +84,8 @@ ORDER BY rank LIMIT {k}
 """
 
 
-BEST_ITEMS_SQL = _ranked_items_sql(DEFAULT_K_ITEMS, DEFAULT_MIN_RATINGS, "DESC")
-WORST_ITEMS_SQL = _ranked_items_sql(DEFAULT_K_ITEMS, DEFAULT_MIN_RATINGS, "ASC")
+BEST_ITEMS_SQL = ranked_items_sql(DEFAULT_K_ITEMS, DEFAULT_MIN_RATINGS, "DESC")
+WORST_ITEMS_SQL = ranked_items_sql(DEFAULT_K_ITEMS, DEFAULT_MIN_RATINGS, "ASC")
 
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def ratings_leaderboards(
     items = item_stats_with_catalog(spark, data_dir).checkpoint(eager=True)
 
     def item_board(name: str, best: bool) -> DataFrame:
-        return _ranked_items(items, k_items, min_ratings, best).select(
+        return ranked_items(items, k_items, min_ratings, best).select(
             F.lit(name).alias("board"),
             "rank",
             F.col("item_id").cast("string").alias("key"),

@@ -58,7 +58,7 @@ def stream_best_items(
     boards = versioned.OwnVersions(keep=2)
 
     def rewrite_board(item_stats: DataFrame, batch_id: int) -> None:
-        board = analysis._ranked_items(stats.join_stats_catalog(item_stats, catalog), k, min_ratings, best=True)
+        board = analysis.ranked_items(stats.join_stats_catalog(item_stats, catalog), k, min_ratings, best=True)
         boards.write(spark, board, f"{out}/leaderboard")
 
     source = stream_table(spark, data_dir, tables.RATINGS, max_files_per_trigger)
@@ -67,7 +67,7 @@ def stream_best_items(
     run_to_end(writer, f"{out}/_checkpoint")
     board = versioned.read_current(spark, f"{out}/leaderboard")
     if board is None:
-        board = analysis._ranked_items(stats.join_stats_catalog(spark.createDataFrame([], "item_id int, num_ratings bigint, avg_rating double"), catalog), k, min_ratings, best=True)
+        board = analysis.ranked_items(stats.join_stats_catalog(spark.createDataFrame([], "item_id int, num_ratings bigint, avg_rating double"), catalog), k, min_ratings, best=True)
     return board.select(*analysis.ITEM_COLUMNS)
 
 

@@ -72,7 +72,7 @@ def test_catalog_join_drops_orphans_and_unrated(ratings, catalog):
 
 def test_best_items_tie_break_by_id(ratings, catalog):
     items = stats.join_stats_catalog(stats.item_stats(ratings), catalog)
-    best = analysis._ranked_items(items, 10, 2, best=True).collect()
+    best = analysis.ranked_items(items, 10, 2, best=True).collect()
     assert [(r["rank"], r["item_id"]) for r in best] == [(1, 1), (2, 3)]
 
 
