@@ -59,6 +59,7 @@ WHERE item_id IS NOT NULL AND rating IS NOT NULL GROUP BY item_id, rating
 
 
 def ranked_items(items: DataFrame, k: int, min_ratings: int, best: bool) -> DataFrame:
+    """Top (or bottom) k titles by rounded mean among those with enough scores."""
     mean = topk.rounded_mean("avg_rating")
     order = [mean.desc() if best else mean.asc(), F.col("item_id").asc()]
     picked = stats.filter_min(items, "num_ratings", min_ratings)

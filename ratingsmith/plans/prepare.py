@@ -158,10 +158,30 @@ def validate_training_ratings(spark: SparkSession, data_dir: str, out_dir: str |
     its reason, are the quarantine.  The counts are read from what was
     written.
     """
-    path = write_validated(inputs.merged(spark, data_dir), out_dir or session.work_dir(spark, "validated_ratings"))
+    if out_dir is None:
+        path = validated_table(spark, data_dir)
+    else:
+        path = write_validated(inputs.merged(spark, data_dir), out_dir)
     return prepare.outcome_counts(spark.read.parquet(path))
 
 
+_VALIDATED: dict[tuple[str, str], str] = {}
+
+
+def validated_table(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the judged merged ratings of ``data_dir``, written once per session.
+
+    The training job and the validation report share it, so the rating text
+    is parsed and written once.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    path = _VALIDATED.get(key)
+    if path is None or not session.path_exists(spark, f"{path}/_SUCCESS"):
+        path = write_validated(inputs.merged(spark, data_dir), session.work_dir(spark, "validated_ratings"))
+        _VALIDATED[key] = path
+    return path
+
+
 def write_validated(merged: DataFrame, path: str) -> str:
     """Write judged rows partitioned by outcome as the next version; return its folder."""
     judged = prepare.with_outcome(merged)

@@ -1,8 +1,9 @@
 """Training the recommender and turning its scores into lists.
 
-The merged ratings are judged once and written partitioned by outcome; the
-``kept`` partition is the training table, so the model reads a written table
-rather than recomputing the casts.  The fitted model is saved next to it and
+The merged ratings are judged once per session and written partitioned by
+outcome (shared with the validation report); the ``kept`` partition is the
+training table, so the model reads a written table rather than recomputing
+the casts.  The fitted model is saved next to it and
 scoring reads the saved vectors, which cuts the lineage: a lost executor
 recomputes from files, never by refitting.  Within one session a model for
 the same data folder and parameters is fitted once and reused.
@@ -66,8 +67,7 @@ def train(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(
     if done is not None and session.path_exists(spark, done.model_path):
         return done
     base = session.work_dir(spark, "recommender")
-    validated = prepare_plans.write_validated(inputs.merged(spark, data_dir), f"{base}/validated")
-    trained = Trained(validated, f"{base}/model")
+    trained = Trained(prepare_plans.validated_table(spark, data_dir), f"{base}/model")
     blocks = params.blocks or max(10, spark.sparkContext.defaultParallelism)
     model = factors.fit_als(trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, blocks)
     model.write().save(trained.model_path)
