@@ -171,3 +171,41 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, pool: int = cand
         F.coalesce("raters", F.lit(0)).cast("bigint").alias("raters"),
         (F.coalesce("recommended_titles", F.lit(0)) / F.col("catalog_titles")).alias("coverage"),
     )
+
+
+def factor_holdout_rmse(spark: SparkSession, data_dir: str, test_percent: int = 10) -> DataFrame:
+    """Accuracy of the factor model on training rows it did not see.
+
+    Every training row goes to the test part when a stable hash of its
+    (user, title) pair falls in the first ``test_percent`` of 100 buckets,
+    else to the train part, so the split does not depend on file layout or
+    partitioning and repeated (user, title) rows stay together.  A model
+    with the same parameters is fitted on the train part; ``rmse`` is its
+    error on test rows whose user and title both have vectors
+    (``scored_rows``), and ``mean_baseline_rmse`` the error of predicting the
+    train mean for those rows.
+    """
+    params = ModelParams()
+    rows = train(spark, data_dir, params).training(spark)
+    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(100))
+    split = rows.withColumn("_test", bucket < test_percent)
+    session.ensure_checkpoint_dir(spark)
+    split = split.checkpoint(eager=True)
+    train_part = split.where(~F.col("_test")).drop("_test")
+    test_part = split.where(F.col("_test")).drop("_test")
+    blocks = params.blocks or max(10, spark.sparkContext.defaultParallelism)
+    model = factors.fit_als(train_part, params.rank, params.max_iter, params.reg, params.seed, blocks)
+    # One number, the train mean, for the baseline predictor.
+    train_mean = train_part.agg(F.avg(F.col("rating").cast("double"))).first()[0]
+    scored = model.transform(test_part)
+    err = F.col("rating").cast("double") - F.col("prediction").cast("double")
+    base = F.col("rating").cast("double") - F.lit(train_mean).cast("double")
+    flagged = split.select("_test", F.lit(False).alias("_scored"), F.lit(None).cast("double").alias("_e"), F.lit(None).cast("double").alias("_b"))
+    errors = scored.select(F.lit(True).alias("_test"), F.lit(True).alias("_scored"), (err * err).alias("_e"), (base * base).alias("_b"))
+    return flagged.unionByName(errors).agg(
+        F.count_if(~F.col("_test") & ~F.col("_scored")).cast("bigint").alias("train_rows"),
+        F.count_if(F.col("_test") & ~F.col("_scored")).cast("bigint").alias("test_rows"),
+        F.count_if(F.col("_scored")).cast("bigint").alias("scored_rows"),
+        F.sqrt(F.avg("_e")).alias("rmse"),
+        F.sqrt(F.avg("_b")).alias("mean_baseline_rmse"),
+    )
