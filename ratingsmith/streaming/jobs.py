@@ -22,6 +22,10 @@ from ratingsmith.streaming.common import keep_latest, merge_into, replace_by_key
 
 LATENESS = "3 days"
 
+# Files per micro-batch: a large backlog is processed in bounded batches, so
+# progress is checkpointed as it goes and a restart repeats little work.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or session.work_dir(spark, name)
@@ -33,7 +37,7 @@ def _running_item_stats(ratings: DataFrame) -> DataFrame:
 
 
 def stream_item_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Per-title rating statistics kept current while ratings stream in."""
     out = _dir(spark, out_dir, "stream_item_stats")
@@ -50,7 +54,7 @@ def stream_best_items(
     out_dir: str | None = None,
     k: int = analysis.DEFAULT_K_ITEMS,
     min_ratings: int = analysis.DEFAULT_MIN_RATINGS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A best-titles leaderboard rewritten after every batch of ratings."""
     out = _dir(spark, out_dir, "stream_best_items")
@@ -72,7 +76,7 @@ def stream_best_items(
 
 
 def stream_validate_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Cast and judge streaming ratings; append kept rows and quarantine the rest.
 
@@ -111,7 +115,7 @@ LATEST_COLUMNS = ["anime_id", "fetch_id", "requested_at", "http_status", "error"
 
 
 def stream_latest_lookup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Each title's latest lookup, kept while the log streams in with late rows.
 
@@ -134,7 +138,7 @@ def stream_lookup_outcomes_hourly(
     data_dir: str,
     out_dir: str | None = None,
     lateness: str = LATENESS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Hourly lookup counts by outcome; rows up to ``lateness`` late still count."""
     out = _dir(spark, out_dir, "stream_lookup_outcomes_hourly")
