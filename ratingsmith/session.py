@@ -62,15 +62,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed in tests."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -79,20 +70,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def join_path(*parts: str) -> str:
-    """Join path parts with '/', keeping any scheme of the first part."""
-    head, *rest = parts
-    out = head.rstrip("/")
-    for p in rest:
-        out = f"{out}/{p.strip('/')}"
-    return out
-
-
 __all__ = [
     "checkpoint_root",
     "work_dir",
     "ensure_checkpoint_dir",
-    "local_path",
     "path_exists",
-    "join_path",
 ]
