@@ -42,10 +42,23 @@ def latest_per_title(lookups: DataFrame, key: str = "anime_id") -> DataFrame:
     return top_k_per_group(lookups, [key], latest_order(), 1, rank_col="_latest").drop("_latest")
 
 
+# Column holding the parsed answer body while the fields are derived from it.
+DOC = "_doc"
+
+
+def with_document(lookups: DataFrame) -> DataFrame:
+    """Lookup rows with their body parsed once into a struct column."""
+    return lookups.withColumn(DOC, md.parse_document("payload"))
+
+
+def _fields_from_document(parsed: DataFrame) -> DataFrame:
+    cols = [c for c in parsed.columns if c not in ("error", DOC)]
+    return parsed.select(*cols, *md.metadata_fields(F.col(DOC), "payload", "error"))
+
+
 def with_metadata(lookups: DataFrame) -> DataFrame:
     """Lookup rows with cleaned metadata fields and the resolved error."""
-    cols = [c for c in lookups.columns if c != "error"]
-    return lookups.select(*cols, *md.metadata_fields("payload", "error"))
+    return _fields_from_document(with_document(lookups))
 
 
 def item_metadata(latest: DataFrame) -> DataFrame:
@@ -80,15 +93,18 @@ def outcomes_by_status(lookups: DataFrame) -> DataFrame:
 
 
 def is_success() -> Column:
-    """A lookup succeeded: status 200, no error and a valid JSON object body."""
-    return md.is_successful_lookup("http_status", "error", "payload")
+    """A lookup succeeded: status 200, no error and a valid JSON object body.
+
+    Reads the parsed body column added by ``with_document``.
+    """
+    return md.is_successful_lookup(F.col(DOC), "http_status", "error", "payload")
 
 
-def last_error(http_status="http_status", error="error", payload="payload") -> Column:
+def last_error() -> Column:
     """A failed lookup's message; 'malformed payload' for a 200 with a bad body."""
-    doc = md.parse_document(F.col(payload))
-    bad_body = (F.col(http_status) == 200) & ~F.coalesce(md.is_valid_document(doc, F.col(payload)), F.lit(False))
-    return F.coalesce(F.col(error), F.when(bad_body, F.lit(md.MALFORMED)))
+    valid = F.coalesce(md.is_valid_document(F.col(DOC), F.col("payload")), F.lit(False))
+    bad_body = (F.col("http_status") == 200) & ~valid
+    return F.coalesce(F.col("error"), F.when(bad_body, F.lit(md.MALFORMED)))
 
 
 def pending_titles(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -97,7 +113,7 @@ def pending_titles(catalog: DataFrame, lookups: DataFrame) -> DataFrame:
     The lookup log is reduced to one row per title (attempt count, success
     count, latest attempt) before it meets the catalog.
     """
-    per_title = lookups.groupBy("anime_id").agg(
+    per_title = with_document(lookups).groupBy("anime_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(is_success()).alias("successes"),
         F.max_by(
@@ -119,7 +135,7 @@ UPSERT_COLUMNS = ["anime_id", "fetch_id", "requested_at", *METADATA_COLUMNS]
 
 def successful_metadata(lookups: DataFrame) -> DataFrame:
     """Cleaned metadata rows of successful lookups only."""
-    return with_metadata(lookups.where(is_success())).select(*UPSERT_COLUMNS)
+    return _fields_from_document(with_document(lookups).where(is_success())).select(*UPSERT_COLUMNS)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame, key: str = "anime_id") -> DataFrame:
@@ -139,5 +155,5 @@ def lookup_requests(recommended_items: DataFrame, lookups: DataFrame, base_url:
     """
     items = recommended_items.select("item_id").where(F.col("item_id").isNotNull()).distinct()
     relevant = lookups.join(items.select(F.col("item_id").cast("bigint").alias("anime_id")), "anime_id", "left_semi")
-    done = relevant.where(is_success()).select(F.col("anime_id").cast("int").alias("item_id")).distinct()
+    done = with_document(relevant).where(is_success()).select(F.col("anime_id").cast("int").alias("item_id")).distinct()
     return items.join(done, "item_id", "left_anti").select("item_id", lookup_url(base_url, "item_id").alias("url"))

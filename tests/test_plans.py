@@ -44,3 +44,8 @@ def test_best_items_is_a_top_k(spark, sf01):
 def test_leaderboards_read_ratings_once(spark, sf01):
     plan = _executed(analysis.ratings_leaderboards(spark, sf01))
     assert "anime_ratings" not in plan
+
+
+def test_lookup_bodies_are_parsed_once(spark, sf01):
+    plan = lookups.item_metadata(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
