@@ -102,7 +102,7 @@ def is_success() -> Column:
 
 def last_error() -> Column:
     """A failed lookup's message; 'malformed payload' for a 200 with a bad body."""
-    valid = F.coalesce(md.is_valid_document(F.col(DOC), F.col("payload")), F.lit(False))
+    valid = F.coalesce(md.is_valid_document(F.col(DOC)), F.lit(False))
     bad_body = (F.col("http_status") == 200) & ~valid
     return F.coalesce(F.col("error"), F.when(bad_body, F.lit(md.MALFORMED)))
 
