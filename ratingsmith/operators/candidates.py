@@ -40,9 +40,21 @@ def candidate_pool(scores: DataFrame, pool: int = DEFAULT_POOL, users: DataFrame
     return top_k_per_group(scores, ["user_id"], order, pool).select("user_id", "rank", "item_id", "predicted_rating")
 
 
-def exclude_rated(pool: DataFrame, rated: DataFrame) -> DataFrame:
-    """Pool rows whose (user, item) the user has not rated; ranks are kept."""
-    return pool.join(rated.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti").select(*pool.columns)
+def _rated_side(rated: DataFrame, rated_is_large: bool) -> DataFrame:
+    side = rated.select("user_id", "item_id")
+    # A rating-sized side is never broadcast on a size estimate: compressed
+    # Parquet makes millions of pairs look like a few megabytes.  Sort-merge
+    # keyed by the pair spreads a heavy user's rows; AQE may still switch to
+    # a broadcast when the measured shuffle output is small.
+    return side.hint("merge") if rated_is_large else side
+
+
+def exclude_rated(pool: DataFrame, rated: DataFrame, rated_is_large: bool = False) -> DataFrame:
+    """Pool rows whose (user, item) the user has not rated; ranks are kept.
+
+    Pass ``rated_is_large=True`` when ``rated`` holds the ratings of all users.
+    """
+    return pool.join(_rated_side(rated, rated_is_large), ["user_id", "item_id"], "left_anti").select(*pool.columns)
 
 
 def rated_candidates(pool: DataFrame, rated: DataFrame) -> DataFrame:
@@ -56,6 +68,7 @@ def rank_unseen_by_type(
     rated: DataFrame,
     k: int = DEFAULT_K,
     types: Sequence[str] = (SERIES, FILMS),
+    rated_is_large: bool = False,
 ) -> DataFrame:
     """The k best unseen titles per (user, type) from an already-cut pool.
 
@@ -63,7 +76,7 @@ def rank_unseen_by_type(
     score rounded to two decimals, halves away from zero, never clipped.
     """
     cat = catalog.select("item_id", "name", "english_name", "type").where(F.col("type").isin(list(types)))
-    unseen = exclude_rated(pool.select("user_id", "item_id", "predicted_rating"), rated)
+    unseen = exclude_rated(pool.select("user_id", "item_id", "predicted_rating"), rated, rated_is_large)
     joined = unseen.join(cat, "item_id")
     order = [F.col("predicted_rating").desc(), F.col("item_id").asc()]
     ranked = top_k_per_group(joined, ["user_id", "type"], order, k)

@@ -92,8 +92,8 @@ def factor_training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.training_rmse(trained.model(), trained.training(spark))
 
 
-def _lists(spark: SparkSession, data_dir: str, pool: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    return candidates.rank_unseen_by_type(pool, inputs.catalog(spark, data_dir), rated, k)
+def _lists(spark: SparkSession, data_dir: str, pool: DataFrame, rated: DataFrame, k: int, rated_is_large: bool = False) -> DataFrame:
+    return candidates.rank_unseen_by_type(pool, inputs.catalog(spark, data_dir), rated, k, rated_is_large=rated_is_large)
 
 
 def recommend_series_and_films(
@@ -137,7 +137,7 @@ def recommend_for_all_raters(
     # Stored first: range partitioning samples its input, which would
     # otherwise score every user a second time.
     session.ensure_checkpoint_dir(spark)
-    lists = _lists(spark, data_dir, factors.factor_pool_all(model, pool), seen, k).checkpoint(eager=True)
+    lists = _lists(spark, data_dir, factors.factor_pool_all(model, pool), seen, k, rated_is_large=True).checkpoint(eager=True)
     parts = max(1, spark.sparkContext.defaultParallelism)
     laid_out = lists.repartitionByRange(parts, "user_id").sortWithinPartitions("user_id", "type", "rank")
     out = versioned.write_next_with(
