@@ -13,6 +13,11 @@ from ratingsmith.sources.tables import table_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+_LETTERS = bytes(
+    b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
+    for b in range(256)
+)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder, as it is."""
@@ -40,3 +45,8 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
 def words(text: str) -> list[bytes]:
     """The lower-cased words of a text, as UTF-8 bytes."""
     return text.encode("utf-8", "surrogatepass").lower().split()
+
+
+def letter_words(text: str) -> list[bytes]:
+    """Runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased."""
+    return text.encode("utf-8", "surrogatepass").translate(_LETTERS).split()
