@@ -29,10 +29,10 @@ from ratingsmith.llm.tokens import SentenceEncoder
 
 STRETCH = 1 << 20
 SENTENCE_CUT = 2
-INNER_CUT = 8
-INNER_STEP = 16
+INNER_CUT = 12
+INNER_STEP = 48
 SEQUENCE_COST = 16
-LEAST_UNPADDED = 64
+LEAST_UNPADDED = 512
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -57,28 +57,30 @@ def choose_cuts(
     length alone.  Returns the chosen places, the end included.
     """
     at = [0, *places]
-    best = [0] * len(at)  # least cost of everything before a place
-    came = [0] * len(at)
+    best = [0]  # least cost of everything before a place
+    came = [0]
     index = {0: 0}
     short = [1 << k for k in range(window.bit_length()) if least_unpadded <= 1 << k < window]
-    queue: deque[tuple[int, int, int]] = deque([(0, 0, 0)])  # (best + place, place, index)
-    for j in range(1, len(at)):
-        place = at[j]
-        while queue[0][1] < place - window:
+    queue: deque[int] = deque([0])  # starts within the window by rising key
+    keys = [0]  # best + place: what a padded sequence from there costs, up to its end
+    for j, (place, cost) in enumerate(zip(places, costs), 1):
+        while at[queue[0]] < place - window:
             queue.popleft()
-        value, _, start = queue[0]
-        value += window - place
+        start = queue[0]
+        value = keys[start] + window - place
         for length in short:
             i = index.get(place - length)
             if i is not None and best[i] < value:
                 value, start = best[i], i
-        value += costs[j - 1] + SEQUENCE_COST
-        best[j], came[j] = value, start
+        value += cost + SEQUENCE_COST
+        best.append(value)
+        came.append(start)
         index[place] = j
         key = value + place
-        while queue and queue[-1][0] >= key:
+        keys.append(key)
+        while queue and keys[queue[-1]] >= key:
             queue.pop()
-        queue.append((key, place, j))
+        queue.append(j)
     cuts, j = [], len(at) - 1
     while j:
         cuts.append(at[j])
