@@ -23,23 +23,35 @@ MAGIC = b"TIDS"
 SCALE_BITS = 20
 BLOCK = 1 << 17
 CODERS = 512
+DENSE = 1 << 24  # below this, ids are counted in an array
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _SHIFT = np.uint64(SCALE_BITS)
 _ROOM = np.uint64(31 - SCALE_BITS + 32)
 
 
-def shared_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their frequencies, each at least 1, summing to the scale."""
-    symbols, counts = np.unique(ids, return_counts=True)
+def rank_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, how often each occurs, and the place of every id among them."""
+    if not len(ids) or ids.max() >= DENSE:
+        symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        return symbols, counts, ranks
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int32)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, counts[symbols], places[ids]
+
+
+def shared_table(counts: np.ndarray) -> np.ndarray:
+    """Frequencies in proportion to the counts, each at least 1, summing to the scale."""
     scale = 1 << SCALE_BITS
-    if len(symbols) > scale:
+    if len(counts) > scale:
         raise ValueError(f"more than {scale} distinct ids in a segment")
-    spare = scale - len(symbols)
+    spare = scale - len(counts)
     freqs = 1 + counts.astype(np.uint64) * np.uint64(spare) // np.uint64(max(1, counts.sum()))
     if len(freqs):
         freqs[np.argmax(freqs)] += np.uint64(scale) - freqs.sum()
-    return symbols.astype("<u4"), freqs
+    return freqs
 
 
 def _starts(freqs: np.ndarray) -> np.ndarray:
@@ -63,10 +75,10 @@ def _encode_block(ranks: np.ndarray, freqs: np.ndarray, starts: np.ndarray) -> b
 
 def encode(ids: np.ndarray) -> bytes:
     """One segment; any number of ids, none included."""
-    symbols, freqs = shared_table(ids)
+    symbols, counts, ranks = rank_ids(ids)
+    freqs = shared_table(counts)
     starts = _starts(freqs)
-    ranks = np.searchsorted(symbols, ids)
-    table = compress(symbols.tobytes() + freqs.astype("<u4").tobytes(), 1)
+    table = compress(symbols.astype("<u4").tobytes() + freqs.astype("<u4").tobytes(), 1)
     directory, blocks, at = [], [], 0
     for first in range(0, len(ids), BLOCK):
         part = ids[first : first + BLOCK]
