@@ -1,5 +1,65 @@
-"""Clean a text corpus and pack it for training, stage by stage."""
+"""Clean a text corpus and pack it for training, stage by stage.
+
+Each stage takes what the one before it kept.  All but the last return rows of
+the documents table, unchanged; the last returns pieces of packed sequences.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratingsmith.llm.common import read_corpus
+from ratingsmith.llm.decontaminate import find_passages
+from ratingsmith.llm.near_duplicates import near_duplicate_groups
+from ratingsmith.llm.packing import pack_documents
+from ratingsmith.llm.toxicity import score_toxicity
+from ratingsmith.session import work_dir
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id is not rejected; rows that share an id share its fate."""
+    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that are not predicted toxic, learning from the folder's labels."""
+    scores = score_toxicity(docs, read_corpus(spark, data_dir, "labels"))
+    return _without(docs, scores.where("predicted = 1"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the lowest id of each group of near copies."""
+    groups = near_duplicate_groups(docs)
+    return _without(docs, groups.where("doc_id <> component_id or doc_id is null and component_id is not null"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a passage of the folder's benchmark."""
+    return _without(docs, find_passages(docs, read_corpus(spark, data_dir, "benchmark")))
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The pieces of each document and the training sequences that hold them."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", drop_near_duplicates),
+    ("decontamination", drop_contaminated),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents table, writing what each one returns."""
+    docs = read_corpus(spark, data_dir)
+    for name, stage in STAGES:
+        path = work_dir(spark, name)
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
