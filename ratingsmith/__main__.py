@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "unrated_catalog_titles": prepare.unrated_catalog_titles,
     "input_row_counts": prepare.input_row_counts,
     "load_and_profile_inputs": prepare.load_and_profile_inputs,
+    "preview_inputs": prepare.preview_inputs,
     "validate_training_ratings": prepare.validate_training_ratings,
     "rated_items": prepare.rated_items,
     "unscored_users": prepare.unscored_users,
@@ -57,6 +58,7 @@ JOBS: dict[str, Job] = {
     "display_titles": lookups.display_titles,
     "lookup_outcomes_by_status": lookups.lookup_outcomes_by_status,
     "items_pending_lookup": lookups.items_pending_lookup,
+    "complete_catalog": lookups.complete_catalog,
     "upsert_item_metadata": lookups.upsert_item_metadata,
     # recommender and its reports
     "fit_rating_factors": recommend.fit_rating_factors,

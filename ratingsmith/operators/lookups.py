@@ -47,8 +47,12 @@ DOC = "_doc"
 
 
 def with_document(lookups: DataFrame) -> DataFrame:
-    """Lookup rows with their body parsed once into a struct column."""
-    return lookups.withColumn(DOC, md.parse_document("payload"))
+    """Lookup rows with their body parsed once into a struct column.
+
+    Exploding a one-element array keeps the parse in a step of its own, so the
+    optimiser does not repeat it for every field or filter that reads it.
+    """
+    return lookups.withColumn(DOC, F.explode(F.array(md.parse_document("payload"))))
 
 
 def _fields_from_document(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ The ``_SQL`` constants state the same results in SQL over the input tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingsmith import session
 from ratingsmith.functions.metadata import MALFORMED, NOT_AVAILABLE, SYNOPSIS_MARKER
@@ -158,3 +159,37 @@ FROM (SELECT anime_id, fetch_id, requested_at, {fields} FROM ({rows}))
 
 
 UPSERT_ITEM_METADATA_SQL = _upsert_sql()
+
+
+UNKNOWN = "Unknown"
+
+
+def _missing(value: Column) -> Column:
+    """Null, or nothing but white space around at most the word 'Unknown'."""
+    bare = F.regexp_replace(value, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return value.isNull() | bare.isin("", UNKNOWN)
+
+
+def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with missing English titles, genres and studios filled from metadata.
+
+    Metadata is each title's latest successful lookup.  A value is replaced
+    only where the catalog misses it and the metadata has it; ``filled`` names
+    the columns replaced.
+    """
+    known = lk.latest_per_title(lk.successful_metadata(inputs.lookups(spark, data_dir))).select(
+        F.col("anime_id").cast("int").alias("item_id"),
+        F.col("title_english").alias("new_english_name"),
+        F.array_join("genres", ", ").alias("new_genres"),
+        F.array_join("studios", ", ").alias("new_studios"),
+    )
+    columns = ["english_name", "genres", "studios"]
+    takes = {c: _missing(F.col(c)) & ~_missing(F.col(f"new_{c}")) for c in columns}
+    names = F.array(*[F.when(take, F.lit(c)) for c, take in takes.items()])
+    return inputs.catalog(spark, data_dir).join(known, "item_id", "left").select(
+        "item_id",
+        "name",
+        *[F.when(take, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c, take in takes.items()],
+        "type",
+        F.array_compact(names).alias("filled"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratingsmith import session
 from ratingsmith.functions.tags import explode_tags
 from ratingsmith.operators import integrity, prepare, sketches
+from ratingsmith.operators.topk import top_k
 from ratingsmith.plans import inputs
 from ratingsmith.plans import sql as q
 from ratingsmith.sources import tables, versioned
@@ -129,6 +130,41 @@ INPUT_ROW_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+def preview_inputs(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of the catalog, the shared ratings and the personal lists, as stored."""
+    shown = None
+    for name, order in (
+        (tables.CATALOG, ["anime_id"]),
+        (tables.RATINGS, ["user_id", "anime_id", "rating"]),
+        (tables.PERSONAL, ["user_id", "anime_id", "rating"]),
+    ):
+        table = tables.read_table(spark, data_dir, name)
+        known = [c for c in PREVIEW_COLUMNS if c in table.columns]
+        first = top_k(table.select(*known), [F.col(c).asc_nulls_first() for c in order], rows, "row_no")
+        part = first.select(F.lit(name).alias("table_name"), "row_no", *known)
+        shown = part if shown is None else shown.unionByName(part, allowMissingColumns=True)
+    return shown.select("table_name", "row_no", *PREVIEW_COLUMNS)
+
+
+PREVIEW_COLUMNS = ["user_id", "anime_id", "rating", "name", "english_name", "type"]
+
+PREVIEW_INPUTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, CAST(row_no AS INTEGER) AS row_no, {columns} FROM (
+    SELECT *, ROW_NUMBER() OVER (ORDER BY {order}) AS row_no FROM {table}) WHERE row_no <= 5"""
+    for table, columns, order in (
+        ("anime", "NULL AS user_id, anime_id, NULL AS rating, name, english_name, type", "anime_id NULLS FIRST"),
+        *(
+            (
+                table,
+                "user_id, anime_id, rating, NULL AS name, NULL AS english_name, NULL AS type",
+                "user_id NULLS FIRST, anime_id NULLS FIRST, rating NULLS FIRST",
+            )
+            for table in ("anime_ratings", "own_ratings")
+        ),
+    )
+)
+
+
 def load_and_profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and column: row count, position, stored name and type."""
     return integrity.profile_columns(spark, _inputs(spark, data_dir))
@@ -165,16 +201,21 @@ def validate_training_ratings(spark: SparkSession, data_dir: str, out_dir: str |
     return prepare.outcome_counts(spark.read.parquet(path))
 
 
-_VALIDATED: dict[tuple[str, str], str] = {}
+_VALIDATED: dict[tuple, str] = {}
+
+
+def ratings_state(spark: SparkSession, data_dir: str) -> tuple:
+    """What the rating files look like now; differs once any of them changes."""
+    return tuple(tables.table_state(spark, data_dir, name) for name in (tables.RATINGS, tables.PERSONAL))
 
 
 def validated_table(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the judged merged ratings of ``data_dir``, written once per session.
+    """Folder of the judged merged ratings of ``data_dir``, written once for each state of its files.
 
     The training job and the validation report share it, so the rating text
     is parsed and written once.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, ratings_state(spark, data_dir))
     path = _VALIDATED.get(key)
     if path is None or not session.path_exists(spark, f"{path}/_SUCCESS"):
         path = write_validated(inputs.merged(spark, data_dir), session.work_dir(spark, "validated_ratings"))

@@ -6,7 +6,7 @@ training table, so the model reads a written table rather than recomputing
 the casts.  The fitted model is saved next to it and
 scoring reads the saved vectors, which cuts the lineage: a lost executor
 recomputes from files, never by refitting.  Within one session a model for
-the same data folder and parameters is fitted once and reused.
+the same input files and parameters is fitted once and reused.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ class ModelParams:
     max_iter: int = factors.DEFAULT_MAX_ITER
     reg: float = factors.DEFAULT_REG
     seed: int = factors.DEFAULT_SEED
-    # User and item blocks of the factorisation; None means the cluster's
-    # default parallelism (at least 10), so a large cluster solves many
-    # blocks at once.  Fixed blocks and seed give the same vectors on refit.
-    blocks: int | None = None
+    # User and item blocks of the factorisation: how many tasks solve vectors
+    # at once.  Vectors depend on it, so it never follows the cluster's size;
+    # raise it for large inputs and keep it for comparable refits.
+    blocks: int = factors.DEFAULT_BLOCKS
 
 
 @dataclass
@@ -61,15 +61,16 @@ _TRAINED: dict[tuple, Trained] = {}
 
 
 def train(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> Trained:
-    """Validate, write the training table, fit and save the model (once per session)."""
-    key = (spark.sparkContext.applicationId, data_dir, params)
+    """Validate, write the training table, fit and save the model (once per session and input)."""
+    key = (spark.sparkContext.applicationId, data_dir, prepare_plans.ratings_state(spark, data_dir), params)
     done = _TRAINED.get(key)
     if done is not None and session.path_exists(spark, done.model_path):
         return done
     base = session.work_dir(spark, "recommender")
     trained = Trained(prepare_plans.validated_table(spark, data_dir), f"{base}/model")
-    blocks = params.blocks or max(10, spark.sparkContext.defaultParallelism)
-    model = factors.fit_als(trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, blocks)
+    model = factors.fit_als(
+        trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, params.blocks
+    )
     model.write().save(trained.model_path)
     _TRAINED[key] = trained
     return trained
@@ -138,8 +139,7 @@ def recommend_for_all_raters(
     # otherwise score every user a second time.
     session.ensure_checkpoint_dir(spark)
     lists = _lists(spark, data_dir, factors.factor_pool_all(model, pool), seen, k, rated_is_large=True).checkpoint(eager=True)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    laid_out = lists.repartitionByRange(parts, "user_id").sortWithinPartitions("user_id", "type", "rank")
+    laid_out = lists.repartitionByRange("user_id").sortWithinPartitions("user_id", "type", "rank")
     out = versioned.write_next_with(
         spark,
         out_dir or session.work_dir(spark, "recommendations_all"),
@@ -189,12 +189,9 @@ def factor_holdout_rmse(spark: SparkSession, data_dir: str, test_percent: int =
     rows = train(spark, data_dir, params).training(spark)
     bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(100))
     split = rows.withColumn("_test", bucket < test_percent)
-    session.ensure_checkpoint_dir(spark)
-    split = split.checkpoint(eager=True)
     train_part = split.where(~F.col("_test")).drop("_test")
     test_part = split.where(F.col("_test")).drop("_test")
-    blocks = params.blocks or max(10, spark.sparkContext.defaultParallelism)
-    model = factors.fit_als(train_part, params.rank, params.max_iter, params.reg, params.seed, blocks)
+    model = factors.fit_als(train_part, params.rank, params.max_iter, params.reg, params.seed, params.blocks)
     # One number, the train mean, for the baseline predictor.
     train_mean = train_part.agg(F.avg(F.col("rating").cast("double"))).first()[0]
     scored = model.transform(test_part)

@@ -3,8 +3,8 @@
 Both sinks partition the output by ``user_id`` and ``type`` and shuffle each
 (user, type) list to one task, sorted by rank, so every list is one file
 whose rows are in rank order.  Each export is written as the next numbered
-version under the target folder and replaces the earlier one for readers;
-earlier files are never deleted, and a rerun writes identical files.
+version under the target folder; earlier ones are hidden from readers, not
+deleted, and a rerun writes identical files.
 
 CSV fields holding commas, quotes or line breaks are quoted and quotes are
 doubled, so any CSV reader that follows RFC 4180 reads names back intact.
@@ -58,7 +58,7 @@ def write_lists_csv(lists: DataFrame, path: str) -> str:
             .csv(target)
         )
 
-    return versioned.write_next_with(lists.sparkSession, path, write)
+    return versioned.replace_with(lists.sparkSession, path, write)
 
 
 def report_lines(lists: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def report_lines(lists: DataFrame) -> DataFrame:
 def write_text_reports(lines: DataFrame, path: str) -> str:
     """UTF-8 text files, one per (user, type), LF line ends, final newline."""
     out = _one_file_per_list(lines, "line_no").select(*PARTITIONS, "line")
-    return versioned.write_next_with(
+    return versioned.replace_with(
         lines.sparkSession, path, lambda target: _writer(out).option("lineSep", "\n").text(target)
     )
 

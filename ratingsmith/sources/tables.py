@@ -9,6 +9,7 @@ Spark can read (local, HDFS, object store); a table is either a single
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingsmith import schemas
 
@@ -48,3 +49,13 @@ def read_personal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOOKUPS)
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int | None]:
+    """Number of a table's files and a hash of their paths, sizes and change times.
+
+    Lists the files without reading them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.bit_xor(mark)).first())

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
+_HIDDEN = "."  # readers pass over names that begin so
 
 
 def _jvm_path(spark: SparkSession, path: str, child: str | None = None):
@@ -70,7 +71,7 @@ def next_path(spark: SparkSession, path: str) -> str:
     taken = []
     if fs.exists(jpath):
         for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
+            name = status.getPath().getName().removeprefix(_HIDDEN)
             if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
                 taken.append(int(name[len(_PREFIX):]))
     return version_path(path, (max(taken) + 1) if taken else 1)
@@ -126,6 +127,22 @@ def write_next_with(spark: SparkSession, path: str, write: Callable[[str], None]
     return target
 
 
+def replace_with(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Like ``write_next_with``, then hide the earlier versions.
+
+    They are renamed, not deleted, so that a plain reader of the whole folder
+    sees the newest version only.
+    """
+    target = write_next_with(spark, path, write)
+    jpath, fs = _fs(spark, path)
+    for n in versions(spark, path):
+        old = version_path(path, n)
+        if old != target:
+            name = old.rpartition("/")[2]
+            fs.rename(_jvm_path(spark, old), _jvm_path(spark, path, f"{_HIDDEN}{name}"))
+    return target
+
+
 def attempt_path(path: str, batch_id: int) -> str:
     """A fresh folder for one attempt at one streaming batch."""
     return f"{path.rstrip('/')}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pytest
@@ -81,3 +82,26 @@ def test_metadata_cases(spark):
     assert out[6]["error"] is None and out[6]["status"] == na
     assert [out[i]["error"] for i in (7, 8, 9)] == ["malformed payload"] * 3
     assert out[10]["error"] is None and out[10]["status"] == "x"
+
+
+def test_completed_catalog_fills_only_what_is_missing(spark, tmp_path):
+    from ratingsmith import schemas
+
+    at = datetime.datetime(2025, 1, 1)
+    body = '{"data": {"title_english": "New", "genres": [{"name": "A"}, {"name": null}, {"name": "B"}], "studios": []}}'
+    titles = [(1, "One", " Unknown ", None, "", "TV"), (2, "Two", "Kept ", "X", "S", "TV"), (3, "Three", None, "Unknown", "S", None)]
+    rows = [(*t, None, None, None, 0) for t in titles]
+    spark.createDataFrame(rows, schemas.CATALOG).write.parquet(str(tmp_path / "anime.parquet"))
+    log = [(1, 1, at, 200, 1, body, None), (2, 2, at, 200, 1, body, None), (3, 3, at, 500, 1, None, "HTTP 500"), (4, 9, at, 200, 1, body, None)]
+    spark.createDataFrame(log, schemas.LOOKUPS).write.parquet(str(tmp_path / "api_payloads.parquet"))
+    got = {r.item_id: tuple(r)[1:] for r in lookups.complete_catalog(spark, str(tmp_path)).collect()}
+    assert got == {
+        1: ("One", "New", "A, B", "", "TV", ["english_name", "genres"]),
+        2: ("Two", "Kept ", "X", "S", "TV", []),
+        3: ("Three", None, "Unknown", "S", None, []),
+    }
+
+
+def test_failed_lookups_parse_each_body_once(spark, odd):
+    plan = lookups.failed_lookups(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -16,6 +16,7 @@ CASES = [
     ("explode_catalog_tags", prepare.explode_catalog_tags, prepare.EXPLODE_CATALOG_TAGS_SQL),
     ("orphan_rated_titles", prepare.orphan_rated_titles, prepare.ORPHAN_RATED_TITLES_SQL),
     ("unrated_catalog_titles", prepare.unrated_catalog_titles, prepare.UNRATED_CATALOG_TITLES_SQL),
+    ("preview_inputs", prepare.preview_inputs, prepare.PREVIEW_INPUTS_SQL),
     ("input_row_counts", prepare.input_row_counts, prepare.INPUT_ROW_COUNTS_SQL),
     ("load_and_profile_inputs", prepare.load_and_profile_inputs, prepare.LOAD_AND_PROFILE_INPUTS_SQL),
     ("validate_training_ratings", prepare.validate_training_ratings, prepare.VALIDATE_TRAINING_RATINGS_SQL),
