@@ -24,14 +24,16 @@ GROUP = 8
 RANGES = 512
 NO_ID = -(1 << 63)
 
-# A paragraph ends at a line break.  Long lines also end after a sentence
-# whose successor starts with one of these letters, so that an edit changes
-# only the pieces it touches.
-PARAGRAPH_END = r"\n|(?<=[.!?]) (?=[AEIOUÄÖÜÉÈÊÍÓaeiou])"
+# A paragraph ends at a line break.  Long lines are also cut before a word that
+# starts with one of these capitals, so that an edit changes only the pieces it
+# touches.
+PIECE_END = " (?=[AEIOUÄÖÜÉÈÊÍÓ])"
+
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs; none for an empty text."""
-    parts = F.filter(F.split(text, PARAGRAPH_END), lambda part: part != "")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, PIECE_END))
+    parts = F.filter(F.flatten(lines), lambda part: part != "")
     return F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
 
 
@@ -139,7 +141,7 @@ def _peel_in_groups(a: Column, b: Column, both: Column) -> Column:
     """The number of differing digests, from one sketch for each group of about ``GROUP``.
 
     With more sketches instead of longer ones the work grows with the texts, not
-    with their squares.  A group that does not peel gets a sketch four times as
+    with their squares.  A group that does not peel gets a sketch twice as
     large, and the last few are compared digest by digest.
     """
     count = F.floor(both / GROUP) + 1
@@ -155,7 +157,7 @@ def _peel_in_groups(a: Column, b: Column, both: Column) -> Column:
 
     def differing(pair: Column) -> Column:
         x, y = pair["a"], pair["b"]
-        tries = [peel(subtract(sketch(x, width), sketch(y, width)), width) for width in (WIDTH, 4 * WIDTH)]
+        tries = [peel(subtract(sketch(x, width), sketch(y, width)), width) for width in (WIDTH, 2 * WIDTH)]
         return F.coalesce(*tries, F.size(F.array_except(x, y)) + F.size(F.array_except(y, x)))
 
     return F.aggregate(pairs, F.lit(0), lambda n, pair: n + differing(pair))

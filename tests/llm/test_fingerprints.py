@@ -8,11 +8,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from ratingsmith.llm.fingerprints import PARAGRAPH_END, WIDTH, fingerprint_versions, peel, sketch, subtract
+from ratingsmith.llm.fingerprints import PIECE_END, WIDTH, fingerprint_versions, peel, sketch, subtract
 
 
 def paragraphs(text):
-    return {part for part in re.split(PARAGRAPH_END, text) if part}
+    return {part for part in re.split("\n|" + PIECE_END, text) if part}
 
 
 def alike(a, b):
