@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "factor_training_rmse": recommend.factor_training_rmse,
     "factor_holdout_rmse": recommend.factor_holdout_rmse,
     "recommend_series_and_films": recommend.recommend_series_and_films,
+    "recommend_without_retraining": recommend.recommend_without_retraining,
     "recommend_for_all_raters": recommend.recommend_for_all_raters,
     "recommendation_coverage": recommend.recommendation_coverage,
     "enrich_model_recommendations": reports.enrich_model_recommendations,

@@ -21,7 +21,7 @@ from ratingsmith import session
 from ratingsmith.operators import candidates, factors, prepare
 from ratingsmith.plans import inputs
 from ratingsmith.plans import prepare as prepare_plans
-from ratingsmith.sources import reports, versioned
+from ratingsmith.sources import reports, tables, versioned
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,40 @@ def recommend_series_and_films(
     return lists
 
 
+_SHARED: dict[tuple, str] = {}
+
+
+def shared_model(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> str:
+    """Path of the model fitted on the shared ratings alone, once for each state of that file."""
+    state = tables.table_state(spark, data_dir, tables.RATINGS)
+    key = (spark.sparkContext.applicationId, data_dir, state, params)
+    if key not in _SHARED:
+        rows = inputs.ratings(spark, data_dir).dropna(subset=["user_id", "item_id", "rating"])
+        model = factors.fit_als(rows, params.rank, params.max_iter, params.reg, params.seed, params.blocks)
+        path = f"{session.work_dir(spark, 'shared_model')}/model"
+        model.write().save(path)
+        _SHARED[key] = path
+    return _SHARED[key]
+
+
+def recommend_without_retraining(
+    spark: SparkSession, data_dir: str, pool: int = candidates.DEFAULT_POOL, k: int = candidates.DEFAULT_K
+) -> DataFrame:
+    """Up to k unseen series and films for people whose lists arrived after training.
+
+    The saved model knows the shared ratings only.  Each person's vector is
+    solved from all their ratings against its item vectors, so new lists need
+    no fit and change nobody else's result.
+    """
+    path = shared_model(spark, data_dir)
+    merged = inputs.merged(spark, data_dir)
+    users = prepare.personal_users(inputs.personal(spark, data_dir))
+    rows = merged.join(users, "user_id", "left_semi").dropna(subset=["user_id", "item_id", "rating"])
+    items = spark.read.parquet(f"{path}/itemFactors")
+    folded = factors.with_users(path, factors.fold_in(rows, items), session.work_dir(spark, "folded_model"))
+    return _lists(spark, data_dir, factors.factor_pool(folded, users, pool), prepare.rated_items(merged, users), k)
+
+
 def recommend_for_all_raters(
     spark: SparkSession,
     data_dir: str,

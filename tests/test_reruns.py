@@ -6,6 +6,9 @@ import os
 import subprocess
 import sys
 
+import numpy as np
+import pytest
+
 from ratingsmith import schemas
 from ratingsmith.plans import prepare, recommend
 from ratingsmith.sources import csv, reports
@@ -87,3 +90,24 @@ def test_catalog_columns_are_found_by_name(spark, tmp_path):
     assert tuple(row) == (7, 'A, "b"\nc', None, "G, H", "S", "TV")
     (row,) = csv.read_csv_quoted(spark, str(path), "members int, ID bigint, Type int").collect()
     assert tuple(row) == (5, 7, None)
+
+
+def test_new_lists_are_served_without_a_new_fit(spark, tmp_path):
+    folder = str(tmp_path)
+    write_ratings(spark, folder, 400)
+    titles = [(i, f"T{i}", None, None, None, "TV" if i % 2 else "Movie", None, None, None, 0) for i in range(1, 30)]
+    spark.createDataFrame(titles, schemas.CATALOG).write.parquet(f"{folder}/anime.parquet")
+    lists = lambda: {(r.user_id, r.type, r.rank): r for r in recommend.recommend_without_retraining(spark, folder).collect()}
+    first, path = lists(), recommend.shared_model(spark, folder)
+    more = [(99, 1, "9"), (99, 2, "x"), (3, 5, "10"), (77, 4, "2"), (77, 6, "9"), (88, 1, None)]
+    spark.createDataFrame(more, schemas.RAW_RATINGS).write.mode("overwrite").parquet(f"{folder}/own_ratings.parquet")
+    second = lists()
+    assert recommend.shared_model(spark, folder) == path
+    assert {k: v for k, v in second.items() if k[0] == 99} == first
+    assert {k[0] for k in second} == {77, 99}  # user 88 has no score; user 3 has rated every title
+    items = {r.id: np.array(r.features, float) for r in spark.read.parquet(f"{path}/itemFactors").collect()}
+    y, scores = np.array([items[4], items[6]]), np.array([2.0, 9.0])
+    x = np.linalg.solve(y.T @ y + 0.15 * 2 * np.eye(8), y.T @ scores)
+    for (user, _, _), r in second.items():
+        if user == 77:
+            assert r.predicted_rating == pytest.approx(x @ items[r.item_id], rel=1e-4)
