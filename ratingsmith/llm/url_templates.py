@@ -38,6 +38,7 @@ RULES = (
 LITERAL_SHARE = 0.02
 LITERAL_PAGES = 5
 SMOOTHING = 4.0
+SPREAD = 32
 BLOCK_AT = 0.7
 SIMILARITY = 1.36  # half-width factor of a 95 % bound on the distance of two shares
 
@@ -69,6 +70,8 @@ def add_templates(pages: DataFrame) -> DataFrame:
 
     A segment stays if at least ``LITERAL_PAGES`` pages and ``LITERAL_SHARE``
     of the host's pages have it at its place, so a host keeps few of them.
+    Pages of one host are dealt over ``SPREAD`` tasks, each with a copy of the
+    host's literals, since a single host may have a third of all pages.
     """
     paths = pages.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     totals = paths.groupBy("host").agg(F.count("*").alias("pages"))
@@ -86,7 +89,10 @@ def add_templates(pages: DataFrame) -> DataFrame:
         "segments",
         lambda s, i: F.when(F.array_contains(known, F.concat_ws(":", i, s)), s).otherwise("*"),
     )
-    return paths.join(literals, "host", "left").withColumn("template", general).drop("segments", "literals")
+    copies = literals.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = paths.withColumn("deal", F.pmod(F.hash("path", "page_id"), F.lit(SPREAD)))
+    joined = dealt.join(copies, ["host", "deal"], "left")
+    return joined.withColumn("template", general).drop("segments", "literals", "deal")
 
 
 def template_shares(labelled: DataFrame) -> DataFrame:
