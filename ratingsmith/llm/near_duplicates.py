@@ -211,9 +211,12 @@ def near_duplicate_groups(
     units = placed.select("doc_id", "set", "hood", F.explode(others).alias("pair"))
 
     def join(key: tuple, table: pa.Table) -> pa.Table:
-        hashes = _WordHashes()
-        found = [shingles(text.as_py(), size, hashes) for text in table["text"]]
-        links = link_sets(table["set"].to_pylist(), found, likeness)
+        hashes, found = _WordHashes(), {}
+        for key, text in zip(table["set"].to_pylist(), table["text"]):
+            grams = shingles(text.as_py(), size, hashes)
+            if len(grams) and set_hash(grams) == key:  # another text may have the same id
+                found[key] = grams
+        links = link_sets(list(found), list(found.values()), likeness) if found else []
         return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of(docs).alias("text"))
