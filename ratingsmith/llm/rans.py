@@ -21,8 +21,8 @@ import numpy as np
 
 MAGIC = b"TIDS"
 SCALE_BITS = 20
-BLOCK = 1 << 17
-CODERS = 512
+BLOCK = 1 << 19
+CODERS = 2048
 DENSE = 1 << 24  # below this, ids are counted in an array
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
