@@ -3,8 +3,8 @@
 Two sets that are alike enough differ in few n-grams.  Dealing every set's
 n-grams into one group more than that leaves some group equal in both, so a
 shared group hash brings together all sets that can link, and few others.
-Each such neighbourhood is joined exactly: rare n-grams first, index lists cut
-off where size or position rule out a link, and a set that links with one
+Each such neighbourhood is joined exactly: rare n-grams first, index lists passed
+over where size or position rule out a link, and a set that links with one
 already placed takes over that set's answers instead of seeking them again.
 Equal sets are joined once.
 """
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ratingsmith.llm.common import read_corpus, text_of, words
+from ratingsmith.llm.common import read_corpus, small_batches, text_of, words
 from ratingsmith.llm.components import connected_components
 from ratingsmith.session import work_dir
 
-WORD_MEMORY = 500_000
-BLOCK_SHINGLES = 4_000_000  # n-grams that one task joins at a time
+WORD_MEMORY = 200_000
+BLOCK_SHINGLES = 1_000_000  # n-grams that one task joins at a time
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -109,7 +109,7 @@ def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, bounds = _WordHashes(), set(), size_classes(likeness)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, keys, groups = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), size, hashes)
@@ -130,42 +130,42 @@ def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
 def link_sets(keys: list[int], sets: list[np.ndarray], likeness: Fraction) -> list[tuple[int, int]]:
     """Links that connect the given sets just as all links between them would."""
     num, den = likeness.numerator, likeness.denominator
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    size = np.array([len(x) for x in sets])
     tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
     ranks = np.empty(len(tokens), np.int64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(tokens))
+    members = [np.sort(ranks[np.searchsorted(tokens, x)]) for x in sets]
+    counts.sort()
     unique = int((counts == 1).sum())  # ranks below this occur in one set only
+    first = np.cumsum(counts) - counts  # where each n-gram's index list begins
+    filled = np.zeros(len(tokens), np.int64)
+    listed = np.empty(int(counts.sum()), np.int64)  # sets in the lists
+    places = np.empty_like(listed)  # and where in them the n-gram stands
+    held = np.zeros(len(tokens), bool)  # the n-grams of the set in turn
     home = np.arange(len(sets))  # component of each set
-    size = np.array([len(x) for x in sets])
-    lists: dict[int, list[tuple[int, int]]] = {}
     links = []
-    for x in order:
+    for x in np.argsort(size, kind="stable").tolist():
         n = int(size[x])
-        ranked = np.sort(ranks[np.searchsorted(tokens, sets[x])])
-        prefix = ranked[: n - -(-n * num // den) + 1]
+        prefix = members[x][: n - -(-n * num // den) + 1]
         begin = int(np.searchsorted(prefix, unique))
-        candidates: dict[int, None] = {}
-        for place, token in enumerate(prefix[begin:].tolist(), begin):
-            entries = lists.get(token)
-            if entries:
-                # entries are in order of size: too small ones fall off the front for good
-                cut = 0
-                while cut < len(entries) and size[entries[cut][0]] * den < n * num:
-                    cut += 1
-                if cut:
-                    del entries[:cut]
-                for y, there in entries:
-                    m = int(size[y])
-                    if (min(n - place, m - there)) * (num + den) >= num * (n + m):
-                        candidates[y] = None
-            lists.setdefault(token, []).append((x, place))
-        for y in candidates:
+        shared, here = prefix[begin:], np.arange(begin, len(prefix))
+        many = filled[shared]
+        at = np.repeat(first[shared] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        others = listed[at]
+        # what is left of both sets from this n-gram on bounds their intersection
+        rest = np.minimum(n - np.repeat(here, many), size[others] - places[at])
+        others = np.unique(others[rest * (num + den) >= num * (n + size[others])])
+        held[members[x]] = True
+        for y in others.tolist():
             if home[y] == home[x]:
                 continue  # answered by a set that is already linked
-            common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+            common = int(np.count_nonzero(held[members[y]]))
             if common * den >= num * (n + int(size[y]) - common):
                 links.append((keys[x], keys[y]))
                 home[home == home[x]] = home[y]
+        held[members[x]] = False
+        listed[first[shared] + many], places[first[shared] + many] = x, here
+        filled[shared] += 1
     return links
 
 

@@ -29,7 +29,7 @@ ORDER = 7
 DISCOUNT = 0.75
 TELLING = 3
 THRESHOLD = 0.3
-WORD_MEMORY = 300_000
+WORD_MEMORY = 200_000
 
 
 def spellings(word: str) -> list[str]:

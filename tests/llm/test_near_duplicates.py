@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ratingsmith.llm.components import connected_components
-from ratingsmith.llm.near_duplicates import group_hashes, near_duplicate_groups, size_classes
+from ratingsmith.llm.near_duplicates import group_hashes, link_sets, near_duplicate_groups, size_classes
 
 
 def shingle_set(text, size):
@@ -78,3 +78,26 @@ def test_long_chains_become_one_component(spark):
     assert len(got) == len(nodes) + 2
     assert {r.component for r in got if r.node < 500} == {min(nodes)}
     assert {r.component for r in got if r.node >= 500} == {500}
+
+
+def test_links_within_a_neighbourhood_join_what_all_links_would():
+    rng = random.Random(7)
+    for _ in range(150):
+        likeness = Fraction(rng.choice([60, 80, 85, 100]), 100)
+        base = rng.sample(range(10**6), rng.randint(1, 40))
+        sets = {tuple(sorted({rng.choice([x, x, x, x, x, x, rng.randrange(90)]) for x in base})) for _ in range(25)}
+        arrays = [np.array(x, np.uint64) for x in sets]
+        home = list(range(len(arrays)))
+        joined = list(home)
+
+        def join(homes, a, b):
+            return [homes[a] if h == homes[b] else h for h in homes]
+
+        for a, b in link_sets(home, arrays, likeness):
+            joined = join(joined, a, b)
+        for a, x in enumerate(map(set, sets)):
+            for b, y in enumerate(map(set, sets)):
+                if a < b and len(x & y) >= likeness * len(x | y):
+                    home = join(home, a, b)
+        group = lambda homes: {frozenset(i for i, h in enumerate(homes) if h == root) for root in homes}
+        assert group(joined) == group(home)
