@@ -194,13 +194,13 @@ def with_next(docs: DataFrame) -> DataFrame:
     drawn = (
         spread.withColumn("digests", paragraph_digests(F.col("text")))
         .withColumn("cells", sketch(F.col("digests"), WIDTH))
-        .withColumn("own", F.struct("text", "digests", "cells"))
+        .select("doc_id", "key", "at", F.struct("text", "digests", "cells").alias("own"))
     )
-    order = Window.partitionBy("at.range").orderBy("at.guest", F.desc("key"), "text")
+    order = Window.partitionBy("at.range").orderBy("at.guest", F.desc("key"), "own.text")
     return (
         drawn.withColumn("next", F.lead("own").over(order))
         .where("not at.guest")
-        .select("doc_id", "text", "digests", "cells", "next")
+        .select("doc_id", "own.*", "next")
     )
 
 
