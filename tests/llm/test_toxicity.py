@@ -51,3 +51,9 @@ def test_unseen_words_say_nothing():
     models = SpellingModels([("hello", 5, 5), ("again", 5, 5)])
     assert abs(models.ratio("zzqy")) < 1e-9
     assert spellings("ab") == ["^a", "^ab", "^ab$"]
+
+
+def test_a_word_seen_once_speaks_for_its_class():
+    models = SpellingModels([("hello", 50, 50), ("again", 50, 50), ("zzqy", 0, 1), ("wrux", 1, 0)])
+    assert models.ratio("zzqy") > 1
+    assert models.ratio("wrux") < -1
