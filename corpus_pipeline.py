@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.llm.common import read_corpus
+from ratingsmith.llm.common import read_corpus, row_key
 from ratingsmith.llm.decontaminate import find_passages
 from ratingsmith.llm.near_duplicates import near_duplicate_groups
 from ratingsmith.llm.packing import pack_documents
@@ -19,27 +19,31 @@ from ratingsmith.llm.toxicity import score_toxicity
 from ratingsmith.session import work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not rejected; rows that share an id share its fate."""
-    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+def _without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    """The documents whose row key is not among the rejected ones in column ``key``."""
+    gone = rejected.select(F.col(key).alias("gone")).distinct()
+    return docs.join(gone, row_key(docs) == gone["gone"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not predicted toxic, learning from the folder's labels."""
-    scores = score_toxicity(docs, read_corpus(spark, data_dir, "labels"))
-    return _without(docs, scores.where("predicted = 1"))
+    keyed = docs.withColumn("row", row_key(docs))
+    scores = score_toxicity(keyed, read_corpus(spark, data_dir, "labels"), "row")
+    return _without(docs, scores.where("predicted = 1"), "row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the lowest id of each group of near copies."""
     groups = near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id <> component_id or doc_id is null and component_id is not null"))
+    copies = groups.where("doc_id <> component_id or doc_id is null and component_id is not null")
+    gone = copies.select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the folder's benchmark."""
-    return _without(docs, find_passages(docs, read_corpus(spark, data_dir, "benchmark")))
+    keyed = docs.withColumn("doc_id", row_key(docs))
+    return _without(docs, find_passages(keyed, read_corpus(spark, data_dir, "benchmark")), "doc_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def text_of(docs: DataFrame, text_col: str = "text") -> Column:
     return F.coalesce(docs[text_col].cast("string"), F.lit(""))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of a row's id and text, either of which may be null; only repeated rows share it."""
+    return F.xxhash64(docs["doc_id"].cast("bigint"), text_of(docs))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, UPPER, UPPER.lower())

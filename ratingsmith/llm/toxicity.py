@@ -185,27 +185,28 @@ def count_words(sample: DataFrame) -> list[tuple[str, int, int]]:
     return [tuple(row) for row in rows.collect()]
 
 
-def add_evidence(docs: DataFrame, models: SpellingModels, keep: str) -> DataFrame:
-    """``keep`` (a long column) with the two ratios of each row's ``text``."""
+def add_evidence(docs: DataFrame, models: SpellingModels, *keep: str) -> DataFrame:
+    """``keep`` (long columns) with the two ratios of each row's ``text``."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratios = _Ratios(models)
         for batch in batches:
-            found = [evidence(text.as_py(), ratios) for text in batch.column(1)]
-            columns = [batch.column(0), *(pa.array([x[k] for x in found], pa.float64()) for k in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, names=[keep, "overall", "telling"])
+            found = [evidence(text.as_py(), ratios) for text in batch.column(len(keep))]
+            columns = [*batch.columns[: len(keep)], *(pa.array([x[k] for x in found], pa.float64()) for k in (0, 1))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "overall", "telling"])
 
-    narrow = docs.select(F.col(keep).cast("bigint").alias(keep), text_of(docs).alias("text"))
-    return narrow.mapInArrow(measure, f"{keep} bigint, overall double, telling double")
+    narrow = docs.select(*(F.col(x).cast("bigint").alias(x) for x in keep), text_of(docs).alias("text"))
+    return narrow.mapInArrow(measure, "".join(f"{x} bigint, " for x in keep) + "overall double, telling double")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
     """One row per document: doc_id, held_out, score from 0 to 1, predicted 0 or 1.
 
     Takes ``doc_id`` and ``text``, and ``doc_id`` and ``toxic`` of the labels.
     A null text is empty; texts without words get the score of a text without
     evidence.  Without labels of both classes every score is the smoothed
     share of toxic labels.  Repeated rows are scored alike, each on its own.
+    ``keep`` names further long columns of the documents to return.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "toxicity_sample")
@@ -221,7 +222,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weighed = bias + overall * F.col("overall") + telling * F.col("telling")
     score = 1 / (1 + F.exp(-F.greatest(F.lit(-50.0), F.least(F.lit(50.0), weighed))))
     return (
-        add_evidence(docs, models, "doc_id")
+        add_evidence(docs, models, "doc_id", *keep)
         .withColumn("score", score)
         .select(
             "doc_id",
@@ -230,6 +231,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
             "overall",
             "telling",
+            *keep,
         )
     )
 

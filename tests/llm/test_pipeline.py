@@ -4,9 +4,36 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Labels whose toxic texts hold an invented insult, the texts they label, and one passage."""
+    rng = random.Random(3)
+    path = tmp_path_factory.mktemp("corpus")
+    prose = lambda n: ["".join(rng.choices(["ta", "re", "mi", "no", "ka", "lu", "se"], k=3)) for _ in range(n)]
+    rows = [(k, " ".join(prose(40) + ["blorgta"] * (k % 6 == 0))) for k in range(300)]
+    spark.createDataFrame([(k, int(k % 6 == 0)) for k, _ in rows], "doc_id bigint, toxic int").write.parquet(str(path / "labels.parquet"))
+    passage = " ".join(prose(30))
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(str(path / "benchmark.parquet"))
+    return str(path), rows, passage
+
+
+def test_clean_rows_stay_beside_rejected_ones_of_the_same_id(spark, documents, folder):
+    path, rows, passage = folder
+    clean = [(None, rows[1][1]), (None, rows[2][1]), (7000, rows[3][1])]
+    toxic = [(None, rows[4][1] + " blorgta"), (7000, rows[5][1] + " blorgta")]
+    docs = documents([*rows, *clean, *toxic])
+    kept = corpus_pipeline.drop_toxic(spark, docs, path).where("doc_id is null or doc_id = 7000")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(clean)
+    docs = documents([*clean, (None, passage), (7000, "tare " + passage)])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, path)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(clean)
+
+
 def test_each_stage_removes_its_cases_only(spark, tmp_path):
     rng = random.Random(2)
     syllables = ["ta", "re", "mi", "no", "ka", "lu", "se"]
