@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.llm.common import read_corpus, row_key
 from ratingsmith.llm.decontaminate import find_passages
-from ratingsmith.llm.near_duplicates import near_duplicate_groups
+from ratingsmith.llm.near_duplicates import surplus_rows
 from ratingsmith.llm.packing import pack_documents
 from ratingsmith.llm.toxicity import score_toxicity
 from ratingsmith.session import work_dir
@@ -33,11 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id or doc_id is null and component_id is not null")
-    gone = copies.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """One document, with the lowest id, of each group of near copies and repeated rows."""
+    path = work_dir(spark, "surplus_rows")
+    surplus_rows(docs).write.partitionBy("repeated").parquet(path)
+    surplus = spark.read.schema("row bigint, repeated boolean").parquet(path)
+    repeated = surplus.where("repeated").select("row")
+    once = docs.join(repeated, row_key(docs) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(docs, surplus, "row").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ratingsmith.llm.common import read_corpus, small_batches, text_of, words
+from ratingsmith.llm.common import read_corpus, row_key, small_batches, text_of, words
 from ratingsmith.llm.components import connected_components
 from ratingsmith.session import work_dir
 
@@ -102,7 +102,7 @@ def set_hash(found: np.ndarray) -> int:
 
 
 def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
-    """doc_id, n_shingles, set hash (null for an empty set), and group hashes.
+    """doc_id, row key, n_shingles, set hash (null for an empty set), and group hashes.
 
     Group hashes come once per set and task, so that copies do not pile up.
     """
@@ -111,7 +111,7 @@ def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
         hashes, seen, bounds = _WordHashes(), set(), size_classes(likeness)
         for batch in small_batches(batches):
             counts, keys, groups = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 found = shingles(text.as_py(), size, hashes)
                 counts.append(len(found))
                 key = set_hash(found) if len(found) else None
@@ -119,12 +119,12 @@ def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
                 new = key is not None and key not in seen
                 groups.append(group_hashes(found, likeness, bounds).view(np.int64) if new else None)
                 seen.add(key)
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.int64())]
+            columns = [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(keys, pa.int64())]
             columns.append(pa.array(groups, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set", "groups"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "n_shingles", "set", "groups"])
 
-    narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of(docs).alias("text"))
-    return narrow.mapInArrow(measure, "doc_id bigint, n_shingles bigint, set bigint, groups array<bigint>")
+    narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key(docs).alias("row"), text_of(docs).alias("text"))
+    return narrow.mapInArrow(measure, "doc_id bigint, row bigint, n_shingles bigint, set bigint, groups array<bigint>")
 
 
 def link_sets(keys: list[int], sets: list[np.ndarray], likeness: Fraction) -> list[tuple[int, int]]:
@@ -169,16 +169,12 @@ def link_sets(keys: list[int], sets: list[np.ndarray], likeness: Fraction) -> li
     return links
 
 
-def near_duplicate_groups(
-    docs: DataFrame, size: int = 5, likeness: Fraction = Fraction(4, 5)
-) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+def linked_rows(docs: DataFrame, size: int = 5, likeness: Fraction = Fraction(4, 5)) -> DataFrame:
+    """One row per document: doc_id, row, n_shingles, first.
 
-    Documents link when their word n-grams' intersection is at least
-    ``likeness`` of the union; ``component_id`` is the least id reachable by
-    links.  A null text is empty, and texts without words link with nothing.
-    A null id has a component of its own set's other ids, or null.  Takes
-    ``doc_id`` and ``text``; other columns are ignored.
+    ``row`` is the document's row key.  ``first`` holds ``doc_id`` and ``row``
+    of the document with the least id reachable by links, where null ids come
+    last; it is null for texts without words.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "shingle_sets")
@@ -199,7 +195,7 @@ def near_duplicate_groups(
     chosen = (
         members.where("set is not null")
         .groupBy("set")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+        .agg(F.min("row").alias("row"), F.first("n_shingles").alias("n"))
         .join(hoods, "set")
     )
     blocks = chosen.groupBy("hood").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
@@ -208,31 +204,58 @@ def near_duplicate_groups(
         F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
         lambda b: F.struct(F.least(b, F.col("block")).alias("i"), F.greatest(b, F.col("block")).alias("j")),
     )
-    units = placed.select("doc_id", "set", "hood", F.explode(others).alias("pair"))
+    texts = docs.select(row_key(docs).alias("row"), text_of(docs).alias("text"))
+    # repeated rows share a key, and one of them is enough
+    units = placed.join(texts, "row").dropDuplicates(["row"]).withColumn("pair", F.explode(others))
 
     def join(key: tuple, table: pa.Table) -> pa.Table:
         hashes, found = _WordHashes(), {}
         for key, text in zip(table["set"].to_pylist(), table["text"]):
             grams = shingles(text.as_py(), size, hashes)
-            if len(grams) and set_hash(grams) == key:  # another text may have the same id
+            if len(grams) and set_hash(grams) == key:  # another row may have the same key
                 found[key] = grams
         links = link_sets(list(found), list(found.values()), likeness) if found else []
         return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of(docs).alias("text"))
     links = (
-        units.join(texts, "doc_id")
-        .select("hood", "pair", "set", "text")
+        units.select("hood", "pair", "set", "text")
         .groupBy("hood", "pair")
         .applyInArrow(join, "a bigint, b bigint")
     )
     linked = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("root"))
-    firsts = members.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
+    place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row")
+    firsts = members.where("set is not null").groupBy("set").agg(F.min(place).alias("first"))
     roots = firsts.join(linked, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    least = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    answers = roots.join(least, "root").select("set", "component_id")
-    return members.join(answers, "set", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    least = roots.groupBy("root").agg(F.min("first").alias("first"))
+    answers = roots.drop("first").join(least, "root").select("set", "first")
+    return members.join(answers, "set", "left").select("doc_id", "row", "n_shingles", "first")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, size: int = 5, likeness: Fraction = Fraction(4, 5)
+) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    Documents link when their word n-grams' intersection is at least
+    ``likeness`` of the union; ``component_id`` is the least id reachable by
+    links.  A null text is empty, and texts without words link with nothing.
+    A null id has the component of what its text links with, or null if no
+    id is reachable.  Takes ``doc_id`` and ``text``; other columns are ignored.
+    """
+    return linked_rows(docs, size, likeness).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    )
+
+
+def surplus_rows(docs: DataFrame) -> DataFrame:
+    """Row keys of near copies: ``row``, and ``repeated`` where one row of that key should stay."""
+    return (
+        linked_rows(docs)
+        .where("first is not null")
+        .groupBy("row")
+        .agg(F.first(F.col("first.row") == F.col("row")).alias("repeated"), F.count("*").alias("n"))
+        .where("not repeated or n > 1")
+        .select("row", "repeated")
     )
 
 

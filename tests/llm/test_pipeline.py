@@ -34,6 +34,17 @@ def test_clean_rows_stay_beside_rejected_ones_of_the_same_id(spark, documents, f
     assert {(r.doc_id, r.text) for r in kept.collect()} == set(clean)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, documents, folder):
+    path, rows, _ = folder
+    (_, a), (_, b), (_, c), (_, d) = rows[1:5]
+    docs = documents([(5, a)] * 3 + [(None, b)] * 2 + [(None, b + " mino"), (None, c), (8, c + " mino"), (9, d), (None, ""), (None, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, path).collect()
+    found = [(r.doc_id, r.text) for r in kept]
+    assert sum(text in (b, b + " mino") for _, text in found) == 1
+    assert sorted(x for x in found if x[0]) == [(5, a), (8, c + " mino"), (9, d)]
+    assert len(found) == 6
+
+
 def test_each_stage_removes_its_cases_only(spark, tmp_path):
     rng = random.Random(2)
     syllables = ["ta", "re", "mi", "no", "ka", "lu", "se"]
