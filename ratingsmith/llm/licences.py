@@ -187,7 +187,7 @@ class LicenceAutomaton:
             chain: tuple[int, int, int, int] | None = None  # start, end, end in the notice, covered
             for start, end, begin, there in [*matches, (1 << 62, 1 << 62, 0, 0)]:
                 if chain and start - chain[1] <= WIDEST_GAP and there > chain[2]:
-                    new = min(end - chain[1], there - chain[2])
+                    new = min(end - max(start, chain[1]), there - max(begin, chain[2]))  # not what lies between
                     chain = (chain[0], end, there, chain[3] + new)
                     continue
                 if chain and chain[3] >= LEAST_COVER * len(words):
