@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.plans import analysis, ingest, lookups, prepare, recommend, reports
+from ratingsmith.plans import analysis, ingest, lookups, opinions, prepare, recommend, reports
 from ratingsmith.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -33,6 +33,10 @@ JOBS: dict[str, Job] = {
     "top_studios": analysis.top_studios,
     "ratings_leaderboards": analysis.ratings_leaderboards,
     "rating_histogram_per_item": analysis.rating_histogram_per_item,
+    "titles_liked_together": opinions.titles_liked_together,
+    "rank_items_fairly": opinions.rank_items_fairly,
+    "compare_personal_taste": opinions.compare_personal_taste,
+    "score_spread_per_item": opinions.score_spread_per_item,
     # preparation and checks
     "cast_ratings": prepare.cast_ratings,
     "cast_personal_ratings": prepare.cast_personal_ratings,
