@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith import session
 from ratingsmith.functions.metadata import MALFORMED, NOT_AVAILABLE, SYNOPSIS_MARKER
+from ratingsmith.operators import history
 from ratingsmith.operators import lookups as lk
 from ratingsmith.plans import inputs
 from ratingsmith.sources import tables, versioned
@@ -161,6 +162,41 @@ FROM (SELECT anime_id, fetch_id, requested_at, {fields} FROM ({rows}))
 UPSERT_ITEM_METADATA_SQL = _upsert_sql()
 
 
+def metadata_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Which value every metadata field of a title had from when to when.
+
+    The log's lookups are merged into the stored history at ``table_path``; pass the
+    same folder again to merge later lookups, whatever their order.
+    """
+    path = table_path or session.work_dir(spark, "metadata_history")
+    runs = history.merge_history(versioned.read_current(spark, path), inputs.lookups(spark, data_dir))
+    return history.intervals(versioned.write_next(spark, runs, path))
+
+
+def _history_sql() -> str:
+    joined = "array_to_string(list_filter({}, lambda x: x IS NOT NULL), ', ')"
+    values = {name: joined.format(name) if name in history.LISTS else name for name in lk.METADATA_COLUMNS}
+    fields = " UNION ALL ".join(
+        f"SELECT anime_id, requested_at AS asked, '{name}' AS field, {value} AS value FROM m" for name, value in values.items()
+    )
+    ok = f"""SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY anime_id, requested_at ORDER BY fetch_id DESC) AS rn
+             FROM api_payloads WHERE {_SUCCESS_SQL}) WHERE rn = 1"""
+    rows, cleaned = _metadata_sql(ok)
+    return f"""
+WITH m AS MATERIALIZED (SELECT anime_id, requested_at, {cleaned} FROM ({rows})), o AS ({fields}),
+     c AS (SELECT *, CASE WHEN ROW_NUMBER() OVER w = 1 OR value IS DISTINCT FROM LAG(value) OVER w THEN 1 ELSE 0 END AS new
+           FROM o WINDOW w AS (PARTITION BY anime_id, field ORDER BY asked)),
+     r AS (SELECT *, SUM(new) OVER (PARTITION BY anime_id, field ORDER BY asked) AS run FROM c),
+     i AS (SELECT anime_id, field, run, ANY_VALUE(value) AS value, MIN(asked) AS valid_from, COUNT(*) AS num_lookups
+           FROM r GROUP BY anime_id, field, run)
+SELECT anime_id, field, value, valid_from, LEAD(valid_from) OVER (PARTITION BY anime_id, field ORDER BY valid_from) AS valid_to,
+       num_lookups FROM i
+"""
+
+
+METADATA_HISTORY_SQL = _history_sql()
+
+
 UNKNOWN = "Unknown"
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith import session
-from ratingsmith.operators import candidates, factors, prepare
+from ratingsmith.operators import candidates, factors, prepare, variety
 from ratingsmith.plans import inputs
 from ratingsmith.plans import prepare as prepare_plans
 from ratingsmith.sources import reports, tables, versioned
@@ -30,10 +30,9 @@ class ModelParams:
     max_iter: int = factors.DEFAULT_MAX_ITER
     reg: float = factors.DEFAULT_REG
     seed: int = factors.DEFAULT_SEED
-    # User and item blocks of the factorisation: how many tasks solve vectors
-    # at once.  Vectors depend on it, so it never follows the cluster's size;
-    # raise it for large inputs and keep it for comparable refits.
-    blocks: int = factors.DEFAULT_BLOCKS
+    # User and item blocks of the factorisation: how many tasks solve vectors at
+    # once.  Vectors depend on it, so it follows the number of rows, never the cluster.
+    blocks: int | None = None
 
 
 @dataclass
@@ -66,14 +65,18 @@ def train(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(
     done = _TRAINED.get(key)
     if done is not None and session.path_exists(spark, done.model_path):
         return done
-    base = session.work_dir(spark, "recommender")
-    trained = Trained(prepare_plans.validated_table(spark, data_dir), f"{base}/model")
-    model = factors.fit_als(
-        trained.training(spark), params.rank, params.max_iter, params.reg, params.seed, params.blocks
-    )
-    model.write().save(trained.model_path)
-    _TRAINED[key] = trained
-    return trained
+    training_path = prepare_plans.validated_table(spark, data_dir)
+    model_path = fit_and_save(prepare_plans.read_training(spark, training_path), params)
+    _TRAINED[key] = Trained(training_path, model_path)
+    return _TRAINED[key]
+
+
+def fit_and_save(rows: DataFrame, params: ModelParams = ModelParams()) -> str:
+    """Fit on training rows and save the model; return its path."""
+    path = f"{session.work_dir(rows.sparkSession, 'recommender')}/model"
+    model = factors.fit_als(rows, params.rank, params.max_iter, params.reg, params.seed, params.blocks)
+    model.write().save(path)
+    return path
 
 
 def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +100,14 @@ def _lists(spark: SparkSession, data_dir: str, pool: DataFrame, rated: DataFrame
     return candidates.rank_unseen_by_type(pool, inputs.catalog(spark, data_dir), rated, k, rated_is_large=rated_is_large)
 
 
+def personal_lists(spark: SparkSession, data_dir: str, pool: int = candidates.DEFAULT_POOL, k: int = candidates.DEFAULT_K) -> DataFrame:
+    """The k best unseen titles of each personal-list user and type, from their pool."""
+    trained = train(spark, data_dir)
+    users = prepare.personal_users(inputs.personal(spark, data_dir))
+    rated = prepare.rated_items(trained.rated(spark), users)
+    return _lists(spark, data_dir, factors.factor_pool(trained.model(), users, pool), rated, k)
+
+
 def recommend_series_and_films(
     spark: SparkSession,
     data_dir: str,
@@ -108,17 +119,47 @@ def recommend_series_and_films(
 
     The lists are also exported as one CSV per user and type.
     """
-    trained = train(spark, data_dir)
-    model = trained.model()
-    users = prepare.personal_users(inputs.personal(spark, data_dir))
-    rated = prepare.rated_items(trained.rated(spark), users)
     session.ensure_checkpoint_dir(spark)
-    lists = _lists(spark, data_dir, factors.factor_pool(model, users, pool), rated, k).checkpoint(eager=True)
+    lists = personal_lists(spark, data_dir, pool, k).checkpoint(eager=True)
     out = out_dir or session.work_dir(spark, "recommendations")
     reports.write_lists_csv(lists, f"{out}/csv")
     return lists
 
 
+def varied_recommendation_lists(
+    spark: SparkSession,
+    data_dir: str,
+    pool: int = candidates.DEFAULT_POOL,
+    k: int = candidates.DEFAULT_K,
+    weight: float = variety.DEFAULT_WEIGHT,
+) -> DataFrame:
+    """Series and films for each personal-list user that also differ from one another."""
+    everything = personal_lists(spark, data_dir, pool, pool)
+    items = train(spark, data_dir).model().itemFactors
+    return variety.varied_lists(everything, items, k, weight).select(
+        "user_id", "type", "rank", "item_id", "name", "english_name", "predicted_rating", "plain_rank"
+    )
+
+
+def explain_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    reasons: int = 3,
+    pool: int = candidates.DEFAULT_POOL,
+    k: int = candidates.DEFAULT_K,
+) -> DataFrame:
+    """For each recommended title, the rated titles that raised its predicted score most."""
+    trained = train(spark, data_dir)
+    lists = personal_lists(spark, data_dir, pool, k)
+    users = prepare.personal_users(inputs.personal(spark, data_dir))
+    rows = trained.training(spark).join(users, "user_id", "left_semi")
+    names = inputs.catalog(spark, data_dir).select(F.col("item_id").alias("reason_item_id"), F.col("name").alias("reason_name"))
+    found = factors.contributions(lists, rows, trained.model().itemFactors, reasons)
+    return found.join(names, "reason_item_id", "left").select(
+        "user_id", "type", "rank", "item_id", "reason_rank", "reason_item_id", "reason_name", "contribution"
+    )
+
+
 _SHARED: dict[tuple, str] = {}
 
 
@@ -126,12 +167,8 @@ def shared_model(spark: SparkSession, data_dir: str, params: ModelParams = Model
     """Path of the model fitted on the shared ratings alone, once for each state of that file."""
     state = tables.table_state(spark, data_dir, tables.RATINGS)
     key = (spark.sparkContext.applicationId, data_dir, state, params)
-    if key not in _SHARED:
-        rows = inputs.ratings(spark, data_dir).dropna(subset=["user_id", "item_id", "rating"])
-        model = factors.fit_als(rows, params.rank, params.max_iter, params.reg, params.seed, params.blocks)
-        path = f"{session.work_dir(spark, 'shared_model')}/model"
-        model.write().save(path)
-        _SHARED[key] = path
+    if key not in _SHARED or not session.path_exists(spark, _SHARED[key]):
+        _SHARED[key] = fit_and_save(prepare.training_rows(inputs.ratings(spark, data_dir)), params)
     return _SHARED[key]
 
 
