@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.plans import analysis, ingest, lookups, opinions, prepare, recommend, reports
+from ratingsmith.plans import analysis, evaluation, ingest, lookups, opinions, prepare, recommend, reports
 from ratingsmith.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "items_pending_lookup": lookups.items_pending_lookup,
     "complete_catalog": lookups.complete_catalog,
     "upsert_item_metadata": lookups.upsert_item_metadata,
+    "metadata_history": lookups.metadata_history,
     # recommender and its reports
     "fit_rating_factors": recommend.fit_rating_factors,
     "factor_candidate_pool": recommend.factor_candidate_pool,
@@ -72,6 +73,10 @@ JOBS: dict[str, Job] = {
     "recommend_series_and_films": recommend.recommend_series_and_films,
     "recommend_without_retraining": recommend.recommend_without_retraining,
     "recommend_for_all_raters": recommend.recommend_for_all_raters,
+    "varied_recommendation_lists": recommend.varied_recommendation_lists,
+    "explain_recommendations": recommend.explain_recommendations,
+    "tune_rating_factors": evaluation.tune_rating_factors,
+    "evaluate_recommendation_lists": evaluation.evaluate_recommendation_lists,
     "recommendation_coverage": recommend.recommendation_coverage,
     "enrich_model_recommendations": reports.enrich_model_recommendations,
     "model_recommendation_cards": reports.model_recommendation_cards,
@@ -84,6 +89,7 @@ JOBS: dict[str, Job] = {
     "stream_validate_ratings": streaming.stream_validate_ratings,
     "stream_latest_lookup": streaming.stream_latest_lookup,
     "stream_lookup_outcomes_hourly": streaming.stream_lookup_outcomes_hourly,
+    "lookup_retry_schedule": streaming.lookup_retry_schedule,
 }
 
 

@@ -161,3 +161,45 @@ def lookup_requests(recommended_items: DataFrame, lookups: DataFrame, base_url:
     relevant = lookups.join(items.select(F.col("item_id").cast("bigint").alias("anime_id")), "anime_id", "left_semi")
     done = with_document(relevant).where(is_success()).select(F.col("anime_id").cast("int").alias("item_id")).distinct()
     return items.join(done, "item_id", "left_anti").select("item_id", lookup_url(base_url, "item_id").alias("url"))
+
+
+OPEN_COLUMNS = ["anime_id", "requested_at", "fetch_id", "ok", "error"]
+FIRST_DELAY_HOURS = 1
+LONGEST_DELAY_HOURS = 7 * 24
+
+
+def open_attempts(current: DataFrame | None, lookups: DataFrame) -> DataFrame:
+    """Each title's last successful lookup and all later failed ones, after new lookups.
+
+    What lies before a success is settled and dropped.  All else stays, since a success
+    that arrives late may settle some of it.  Repeated rows count once.
+    """
+    judged = with_document(lookups).withColumn("ok", F.coalesce(is_success(), F.lit(False)))
+    rows = judged.withColumn("error", F.coalesce("error", F.lit(md.MALFORMED))).select(*OPEN_COLUMNS)
+    if current is not None:
+        rows = current.unionByName(rows)
+    place = F.struct("requested_at", "fetch_id")
+    settled = rows.where("ok").groupBy("anime_id").agg(F.max(place).alias("settled"))
+    kept = rows.join(settled, "anime_id", "left").where(F.col("settled").isNull() | (place >= F.col("settled")))
+    return kept.select(*OPEN_COLUMNS).distinct()
+
+
+def retry_schedule(
+    attempts: DataFrame, first_hours: float = FIRST_DELAY_HOURS, longest_hours: float = LONGEST_DELAY_HOURS
+) -> DataFrame:
+    """When each title whose last lookup failed is due again.
+
+    The delay doubles with every failure since the last success, up to a bound.
+    """
+    failed = attempts.where("not ok").groupBy("anime_id").agg(
+        F.count("*").alias("failures"), F.max(F.struct("requested_at", "fetch_id", "error")).alias("last")
+    )
+    doubled = first_hours * F.pow(F.lit(2.0), F.least(F.col("failures") - 1, F.lit(60)))
+    seconds = (F.least(doubled, F.lit(float(longest_hours))) * 3600).cast("decimal(18,6)")
+    return failed.select(
+        "anime_id",
+        "failures",
+        F.col("last.requested_at").alias("last_requested_at"),
+        F.col("last.error").alias("last_error"),
+        (F.col("last.requested_at") + F.make_dt_interval(secs=seconds)).alias("due_at"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith import session
-from ratingsmith.functions.metadata import MALFORMED, NOT_AVAILABLE, SYNOPSIS_MARKER
+from ratingsmith.functions.metadata import EDGE_SPACE, MALFORMED, NOT_AVAILABLE, SYNOPSIS_MARKER
 from ratingsmith.operators import history
 from ratingsmith.operators import lookups as lk
 from ratingsmith.plans import inputs
@@ -113,11 +113,11 @@ def items_pending_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.pending_titles(tables.read_catalog(spark, data_dir), inputs.lookups(spark, data_dir))
 
 
-_SUCCESS_SQL = f"(http_status = 200 AND error IS NULL AND COALESCE({_VALID_OBJECT_SQL}, FALSE))"
+SUCCESS_SQL = f"(http_status = 200 AND error IS NULL AND COALESCE({_VALID_OBJECT_SQL}, FALSE))"
 
 ITEMS_PENDING_LOOKUP_SQL = f"""
 WITH l AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY anime_id ORDER BY requested_at DESC, fetch_id DESC) AS rn,
-                  {_SUCCESS_SQL} AS ok FROM api_payloads),
+                  {SUCCESS_SQL} AS ok FROM api_payloads),
      per AS (SELECT anime_id, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE ok) AS successes FROM l GROUP BY anime_id),
      last AS (SELECT anime_id, requested_at,
                      COALESCE(error, CASE WHEN http_status = 200 AND NOT COALESCE({_VALID_OBJECT_SQL}, FALSE)
@@ -149,7 +149,7 @@ def merge_into_metadata_table(spark: SparkSession, path: str, lookups_batch: Dat
 
 
 def _upsert_sql() -> str:
-    ok = f"SELECT * FROM api_payloads WHERE {_SUCCESS_SQL}"
+    ok = f"SELECT * FROM api_payloads WHERE {SUCCESS_SQL}"
     latest = f"""SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY anime_id ORDER BY requested_at DESC, fetch_id DESC) AS rn
                  FROM ({ok})) WHERE rn = 1"""
     rows, fields = _metadata_sql(latest)
@@ -180,7 +180,7 @@ def _history_sql() -> str:
         f"SELECT anime_id, requested_at AS asked, '{name}' AS field, {value} AS value FROM m" for name, value in values.items()
     )
     ok = f"""SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY anime_id, requested_at ORDER BY fetch_id DESC) AS rn
-             FROM api_payloads WHERE {_SUCCESS_SQL}) WHERE rn = 1"""
+             FROM api_payloads WHERE {SUCCESS_SQL}) WHERE rn = 1"""
     rows, cleaned = _metadata_sql(ok)
     return f"""
 WITH m AS MATERIALIZED (SELECT anime_id, requested_at, {cleaned} FROM ({rows})), o AS ({fields}),
@@ -202,7 +202,7 @@ UNKNOWN = "Unknown"
 
 def _missing(value: Column) -> Column:
     """Null, or nothing but white space around at most the word 'Unknown'."""
-    bare = F.regexp_replace(value, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    bare = F.regexp_replace(value, EDGE_SPACE, "")
     return value.isNull() | bare.isin("", UNKNOWN)
 
 

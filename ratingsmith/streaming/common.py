@@ -70,6 +70,12 @@ def merge_into(path: str, merge: Callable[[DataFrame | None, DataFrame], DataFra
     return run
 
 
+def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that a stream merged into; empty if no batch ever ran."""
+    current = versioned.read_current(spark, path)
+    return spark.createDataFrame([], schema) if current is None else current
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is checkpointed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -14,14 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith import session
-from ratingsmith.operators import prepare, stats
+from ratingsmith.operators import lookups, prepare, stats
 from ratingsmith.operators.lookups import latest_order
 from ratingsmith.plans import analysis, inputs
 from ratingsmith.sources import tables, versioned
-from ratingsmith.streaming.common import keep_latest, merge_into, replace_by_key, run_to_end, stream_table
+from ratingsmith.streaming.common import keep_latest, merge_into, read_merged, replace_by_key, run_to_end, stream_table
 
 LATENESS = "3 days"
 
+# Schemas of the merged tables, for streams that have had no input yet.
+ITEM_STATS = "item_id int, num_ratings bigint, avg_rating double"
+LATEST = "anime_id bigint, fetch_id bigint, requested_at timestamp, http_status int, error string"
+HOURLY = "window_start timestamp, lookups bigint, ok bigint, failed bigint, no_response bigint, avg_latency_ms double"
+OPEN = "anime_id bigint, requested_at timestamp, fetch_id bigint, ok boolean, error string"
+
 # Files per micro-batch: a large backlog is processed in bounded batches, so
 # progress is checkpointed as it goes and a restart repeats little work.
 MAX_FILES_PER_TRIGGER = 1000
@@ -45,7 +51,7 @@ def stream_item_stats(
     sink = merge_into(f"{out}/item_stats", lambda cur, upd: replace_by_key(cur, upd, ["item_id"]))
     writer = _running_item_stats(source).writeStream.outputMode("update").foreachBatch(sink)
     run_to_end(writer, f"{out}/_checkpoint")
-    return versioned.read_current(spark, f"{out}/item_stats").select("item_id", "num_ratings", "avg_rating")
+    return read_merged(spark, f"{out}/item_stats", ITEM_STATS).select("item_id", "num_ratings", "avg_rating")
 
 
 def stream_best_items(
@@ -71,7 +77,7 @@ def stream_best_items(
     run_to_end(writer, f"{out}/_checkpoint")
     board = versioned.read_current(spark, f"{out}/leaderboard")
     if board is None:
-        board = analysis.ranked_items(stats.join_stats_catalog(spark.createDataFrame([], "item_id int, num_ratings bigint, avg_rating double"), catalog), k, min_ratings, best=True)
+        board = analysis.ranked_items(stats.join_stats_catalog(spark.createDataFrame([], ITEM_STATS), catalog), k, min_ratings, best=True)
     return board.select(*analysis.ITEM_COLUMNS)
 
 
@@ -130,7 +136,7 @@ def stream_latest_lookup(
     ).select("anime_id", "m.fetch_id", "m.requested_at", "m.http_status", "m.error")
     sink = merge_into(f"{out}/latest", keep_latest(latest_order, ["anime_id"]))
     run_to_end(latest.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return versioned.read_current(spark, f"{out}/latest").select(*LATEST_COLUMNS)
+    return read_merged(spark, f"{out}/latest", LATEST).select(*LATEST_COLUMNS)
 
 
 def stream_lookup_outcomes_hourly(
@@ -158,4 +164,23 @@ def stream_lookup_outcomes_hourly(
     )
     sink = merge_into(f"{out}/hourly", lambda cur, upd: replace_by_key(cur, upd, ["window_start"]))
     run_to_end(hourly.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return versioned.read_current(spark, f"{out}/hourly")
+    return read_merged(spark, f"{out}/hourly", HOURLY)
+
+
+def lookup_retry_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_hours: float = lookups.FIRST_DELAY_HOURS,
+    longest_hours: float = lookups.LONGEST_DELAY_HOURS,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
+    """When each title whose last lookup failed is due for another try, while the log streams in.
+
+    The stored table keeps only attempts that are not settled by a later success, so it
+    is much smaller than the log, and any order of rows or batches gives the same result.
+    """
+    out = _dir(spark, out_dir, "retry_schedule")
+    source = stream_table(spark, data_dir, tables.LOOKUPS, max_files_per_trigger)
+    run_to_end(source.writeStream.foreachBatch(merge_into(f"{out}/open", lookups.open_attempts)), f"{out}/_checkpoint")
+    return lookups.retry_schedule(read_merged(spark, f"{out}/open", OPEN), first_hours, longest_hours)

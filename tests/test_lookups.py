@@ -105,3 +105,16 @@ def test_completed_catalog_fills_only_what_is_missing(spark, tmp_path):
 def test_failed_lookups_parse_each_body_once(spark, odd):
     plan = lookups.failed_lookups(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_numbers_keep_their_written_form(spark):
+    # made-up answers; the synopsis quotes a score too
+    def body(score, episodes):
+        return '{"data": {"synopsis": "its \\"score\\": 8.1", "stats": {"score": 3.50}, "score": %s, "episodes": %s}}' % (score, episodes)
+
+    cases = [("8.10", "12"), ("8.0", "1e2"), ("3.5", "-0"), ('"8.1"', "null"), ("7.830", '"n/a"')]
+    rows = [(k, k, None, 200, 1, body(*case), None) for k, case in enumerate(cases)]
+    table = spark.createDataFrame(rows, "fetch_id bigint, anime_id bigint, requested_at timestamp, http_status int, latency_ms int, payload string, error string")
+    got = {r.anime_id: (r.score, r.episodes) for r in lk.item_metadata(table).collect()}
+    assert got[0] == ("8.10", "12") and got[1] == ("8.0", "1e2") and got[4] == ("7.830", "n/a")
+    assert got[3][0] == "8.1"

@@ -9,7 +9,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ratingsmith.operators import lookups
 from ratingsmith.streaming import jobs
 from ratingsmith.streaming import reference_sql as ref
 from tests.oracle import assert_same
@@ -20,6 +22,7 @@ CASES = [
     ("stream_validate_ratings", jobs.stream_validate_ratings, ref.STREAM_VALIDATE_RATINGS_SQL),
     ("stream_latest_lookup", jobs.stream_latest_lookup, ref.STREAM_LATEST_LOOKUP_SQL),
     ("stream_lookup_outcomes_hourly", jobs.stream_lookup_outcomes_hourly, ref.STREAM_LOOKUP_OUTCOMES_HOURLY_SQL),
+    ("lookup_retry_schedule", jobs.lookup_retry_schedule, ref.LOOKUP_RETRY_SCHEDULE_SQL),
 ]
 
 
@@ -59,6 +62,7 @@ def _stage(src: str, names: list[str], parts: int, first: int):
         ("stream_validate_ratings", jobs.stream_validate_ratings, ref.STREAM_VALIDATE_RATINGS_SQL, ["anime_ratings", "own_ratings"]),
         ("stream_latest_lookup", jobs.stream_latest_lookup, ref.STREAM_LATEST_LOOKUP_SQL, ["api_payloads"]),
         ("stream_lookup_outcomes_hourly", jobs.stream_lookup_outcomes_hourly, ref.STREAM_LOOKUP_OUTCOMES_HOURLY_SQL, ["api_payloads"]),
+        ("lookup_retry_schedule", jobs.lookup_retry_schedule, ref.LOOKUP_RETRY_SCHEDULE_SQL, ["api_payloads"]),
     ],
     ids=lambda v: v if isinstance(v, str) and v.startswith("stream") else "",
 )
@@ -70,3 +74,27 @@ def test_many_batches_and_restart(spark, sf01, name, fn, sql, tables):
         pq.write_table(chunk, path)
     result = fn(spark, work, out_dir=out, max_files_per_trigger=1)
     assert_same(result, sql, sf01)
+
+
+def test_streams_without_input(spark, tmp_path):
+    for name in ["anime", "anime_ratings", "own_ratings", "api_payloads"]:
+        (tmp_path / f"{name}.parquet").mkdir()
+    for job in (jobs.stream_item_stats, jobs.stream_latest_lookup, jobs.stream_lookup_outcomes_hourly, jobs.lookup_retry_schedule):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_a_late_success_settles_earlier_failures(spark):
+    # made-up lookups of one title, the success among them arriving last
+    def log(*rows):
+        found = [(i, 5, at, status, 1, "{}" if status == 200 else None, error) for i, at, status, error in rows]
+        schema = "fetch_id bigint, anime_id bigint, at string, http_status int, latency_ms int, payload string, error string"
+        return spark.createDataFrame(found, schema).withColumn("requested_at", F.to_timestamp("at"))
+
+    failures = log(*[(i, f"2025-01-01 {i:02d}:00", 500, "down") for i in range(12)])
+    attempts = lookups.open_attempts(None, failures)
+    first = lookups.retry_schedule(attempts).first()
+    assert (first.failures, first.due_at.day - first.last_requested_at.day) == (12, 7)
+    late = lookups.open_attempts(attempts, log((50, "2025-01-01 09:30", 200, None)).unionByName(failures))
+    row = lookups.retry_schedule(late).first()
+    assert (row.failures, row.last_error, row.due_at.hour) == (2, "down", 13)
+    assert lookups.retry_schedule(lookups.open_attempts(late, log((51, "2025-01-02 00:00", 200, None)))).count() == 0
