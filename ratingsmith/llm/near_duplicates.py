@@ -79,12 +79,12 @@ def group_hashes(found: np.ndarray, likeness: Fraction, bounds: list[int]) -> np
 
     Few groups may leave only an empty one in common, which has no hash, so
     they are dealt several times; the chance to miss a link stays below 1e-8.
-    ``bounds`` are the size classes.
+    ``bounds`` are the size classes.  The lowest bit tells the two dealings apart.
     """
     own = int(np.searchsorted(bounds, len(found), "right")) - 1
     out = []
     for scheme in range(max(0, own - 1), own + 1):
-        groups = int((bounds[scheme + 1] - 1) * (1 - likeness) / likeness) + 1
+        groups = group_count(scheme, likeness, bounds)
         for deal in range(1 if groups > 20 else 2 if groups > 8 else 8):
             dealt = mix(found + _scaled(deal + 1))
             group = dealt % np.uint64(groups)
@@ -92,10 +92,30 @@ def group_hashes(found: np.ndarray, likeness: Fraction, bounds: list[int]) -> np
             group = group[order]
             first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
             label = _scaled((scheme << 4) + deal) + group[first]
-            out.append(mix(np.add.reduceat(mix(dealt[order]), first) + mix(label)))
+            hashes = mix(np.add.reduceat(mix(dealt[order]), first) + mix(label))
+            out.append(hashes >> np.uint64(1) << np.uint64(1) | np.uint64(scheme & 1))
     return np.concatenate(out)
 
 
+def group_count(scheme: int, likeness: Fraction, bounds: list[int]) -> int:
+    """One more group than two linked sets of a size class can differ in n-grams."""
+    return int((bounds[scheme + 1] - 1) * (1 - likeness) / likeness) + 1
+
+
+def least_shared(size: int, likeness: Fraction, bounds: list[int]) -> list[int]:
+    """How many group hashes of even and of odd dealing a set must share to have a link at all.
+
+    Where two linked sets differ, their n-grams fall into random groups, so over a
+    third of many groups stay equal; the bar lies over six deviations below that.
+    """
+    own = int(np.searchsorted(bounds, size, "right")) - 1
+    least = [1 << 30, 1 << 30]
+    for scheme in range(max(0, own - 1), own + 1):
+        groups = group_count(scheme, likeness, bounds)
+        least[scheme & 1] = max(1, int(0.34 * groups - 2.2 * groups**0.5))
+    return least
+
+
 def set_hash(found: np.ndarray) -> int:
     """A signed 64-bit hash of a whole set."""
     return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -104,13 +124,17 @@ def set_hash(found: np.ndarray) -> int:
 def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
     """doc_id, row key, n_shingles, set hash (null for an empty set), and group hashes.
 
-    Group hashes come once per set and task, so that copies do not pile up.
+    Group hashes come once per set and task, so that copies do not pile up, and with
+    them ``least``, how many of each dealing must be shared.
     """
+    names = ["doc_id", "row", "n_shingles", "set"]
+    lists = [(name, pa.list_(pa.int64())) for name in ("groups", "least")]
+    schema = pa.schema([*((name, pa.int64()) for name in names), *lists])
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, bounds = _WordHashes(), set(), size_classes(likeness)
         for batch in small_batches(batches):
-            counts, keys, groups = [], [], []
+            counts, keys, groups, least = [], [], [], []
             for text in batch.column(2):
                 found = shingles(text.as_py(), size, hashes)
                 counts.append(len(found))
@@ -118,13 +142,15 @@ def sets_of(docs: DataFrame, size: int, likeness: Fraction) -> DataFrame:
                 keys.append(key)
                 new = key is not None and key not in seen
                 groups.append(group_hashes(found, likeness, bounds).view(np.int64) if new else None)
+                least.append(least_shared(len(found), likeness, bounds) if new else None)
                 seen.add(key)
             columns = [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(keys, pa.int64())]
-            columns.append(pa.array(groups, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "n_shingles", "set", "groups"])
+            columns += [pa.array(groups, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key(docs).alias("row"), text_of(docs).alias("text"))
-    return narrow.mapInArrow(measure, "doc_id bigint, row bigint, n_shingles bigint, set bigint, groups array<bigint>")
+    types = "doc_id bigint, row bigint, n_shingles bigint, set bigint, groups array<bigint>, least array<bigint>"
+    return narrow.mapInArrow(measure, types)
 
 
 def link_sets(keys: list[int], sets: list[np.ndarray], likeness: Fraction) -> list[tuple[int, int]]:
@@ -169,6 +195,27 @@ def link_sets(keys: list[int], sets: list[np.ndarray], likeness: Fraction) -> li
     return links
 
 
+def stars(groups: DataFrame) -> DataFrame:
+    """``hash, a, b``: each set b that shares a hash, with the lowest set a that has it."""
+    alike = Window.partitionBy("hash").orderBy("set")
+    return groups.select("hash", F.first("set").over(alike).alias("a"), F.col("set").alias("b")).where("a <> b")
+
+
+def shared_groups(members: DataFrame) -> DataFrame:
+    """``hash, set`` of group hashes that several sets share, without sets that share too few.
+
+    Texts with a passage in common share some groups, but far fewer than linked
+    ones do.  Without them, neighbourhoods don't chain through common passages.
+    """
+    measured = members.where("groups is not null")
+    near = stars(measured.select(F.explode("groups").alias("hash"), "set"))
+    both = near.select("hash", F.explode(F.array("a", "b")).alias("set")).distinct()
+    counts = both.groupBy("set").agg(F.count_if(F.col("hash") % 2 == 0).alias("even"), F.count_if(F.col("hash") % 2 != 0).alias("odd"))
+    enough = (F.col("even") >= F.col("least")[0]) | (F.col("odd") >= F.col("least")[1])
+    kept = counts.join(measured.groupBy("set").agg(F.first("least").alias("least")), "set").where(enough).select("set")
+    return both.join(kept, "set").select("hash", "set")
+
+
 def linked_rows(docs: DataFrame, size: int = 5, likeness: Fraction = Fraction(4, 5)) -> DataFrame:
     """One row per document: doc_id, row, n_shingles, first.
 
@@ -181,14 +228,9 @@ def linked_rows(docs: DataFrame, size: int = 5, likeness: Fraction = Fraction(4,
     sets_of(docs, size, likeness).write.parquet(path)
     members = spark.read.parquet(path)
 
-    # a star for each group hash that several sets share
-    alike = Window.partitionBy("hash").orderBy("set")
-    near = (
-        members.where("groups is not null")
-        .select(F.explode("groups").alias("hash"), "set")
-        .select(F.first("set").over(alike).alias("a"), F.col("set").alias("b"))
-        .where("a <> b")
-    )
+    path = work_dir(spark, "shared_groups")
+    shared_groups(members).write.parquet(path)
+    near = stars(spark.read.parquet(path)).select("a", "b")
     hoods = connected_components(near).select(F.col("node").alias("set"), F.col("component").alias("hood"))
 
     # one document stands for each set; large neighbourhoods are cut into blocks

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ratingsmith.llm.components import connected_components
-from ratingsmith.llm.near_duplicates import group_hashes, link_sets, near_duplicate_groups, size_classes
+from ratingsmith.llm.near_duplicates import group_hashes, least_shared, link_sets, near_duplicate_groups, size_classes
 
 
 def shingle_set(text, size):
@@ -101,3 +101,28 @@ def test_links_within_a_neighbourhood_join_what_all_links_would():
                     home = join(home, a, b)
         group = lambda homes: {frozenset(i for i, h in enumerate(homes) if h == root) for root in homes}
         assert group(joined) == group(home)
+
+
+def test_linked_sets_share_enough_groups():
+    rng = np.random.default_rng(3)
+    for likeness in (Fraction(4, 5), Fraction(85, 100)):
+        bounds = size_classes(likeness)
+        for size in [150, 260, 400, 900, 2500]:
+            for _ in range(60):
+                a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+                gone = int(len(a) * (1 - likeness))
+                b = np.sort(rng.permutation(a)[gone:])
+                shared = set(group_hashes(a, likeness, bounds).tolist()) & set(group_hashes(b, likeness, bounds).tolist())
+                many = [sum(x % 2 == odd for x in shared) for odd in (0, 1)]
+                for x in (a, b):
+                    least = least_shared(len(x), likeness, bounds)
+                    assert many[0] >= least[0] or many[1] >= least[1]
+
+
+def test_a_common_passage_does_not_link_texts(documents):
+    rng = random.Random(9)
+    passage = " ".join(f"p{k}" for k in range(200))
+    rows = [(k, passage + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(200))) for k in range(40)]
+    rows += [(100 + k, text + " end") for k, text in rows[:10]]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(rows)).collect()}
+    assert got == {k: k % 100 for k in got}
