@@ -7,7 +7,8 @@ with too few are passed over, and the rest are verified by aligning the item
 with that stretch of the text.
 
 Texts are compared in lower case with every run of other characters than
-letters and digits as one space.
+letters and digits as one space.  Items too short for edits are found where they
+stand as whole words.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from ratingsmith.llm.common import read_corpus, text_of
 
 Q = 8  # bytes in a q-gram, read as one 64-bit number
 EDITS = 0.05  # edits allowed for each byte of an item
-LEAST_ITEM = 24  # shorter items are too common to search for
+LEAST_EDITED = 24  # shorter items are found as exact whole words only
+SLICE = 1 << 20  # bytes of a long text searched at a time
 BLOCK_BYTES = 4 << 20  # benchmark text searched at a time
 FILTER_BITS = 22
 
@@ -83,28 +85,76 @@ def best_alignment(item: bytes, text: bytes, budget: int) -> tuple[int, int, int
 
 
 class ItemIndex:
-    """The q-grams of some benchmark items, with their places."""
+    """The q-grams of some benchmark items, with their places.
 
-    def __init__(self, items: list[tuple[int, bytes]]) -> None:
-        self.items = items
-        grams = [q_grams(text) for _, text in items]
+    An item that repeats the same few q-grams would meet a text of that kind at
+    every pair of places.  Its q-grams are listed once, at no place, so that bands
+    of it are stretches of the text about twice as long as the item.
+    """
+
+    def __init__(self, items: list[tuple[int | None, bytes]]) -> None:
+        short = [len(text) < LEAST_EDITED for _, text in items]
+        self.items = [(i, b" " + text + b" " if few else text) for (i, text), few in zip(items, short)]
+        self.tiny = [(i, text) for i, text in self.items if len(text) < Q]
+        self.items = [(i, text) for i, text in self.items if len(text) >= Q]
+        lengths = np.array([len(text) for _, text in self.items], np.int64)
+        self.longest = int(lengths.max(initial=Q))
+        exact = np.array([text.startswith(b" ") for _, text in self.items], bool)  # a plain text never does
+        self.budget = np.where(exact, 0, (lengths * EDITS).astype(np.int64))
+        self.least = np.maximum(1, lengths - Q + 1 - self.budget * Q)
+        self.width = 2 * self.budget + 2
+        grams, places = [], []
+        for k, (_, text) in enumerate(self.items):
+            every = q_grams(text)
+            once, many = np.unique(every, return_counts=True)
+            if (many**2).sum() > 4 * len(every):
+                self.width[k] = 2 * (lengths[k] + 2 * self.budget[k]) + 2
+                every = once
+            grams.append(every)
+            places.append(np.arange(len(every)) if every is not once else np.zeros(len(every), np.int64))
         every = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
-        self.item = np.repeat(np.arange(len(items)), [len(x) for x in grams])[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(x)) for x in grams)])[order]
+        self.item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])[order]
+        self.place = np.concatenate([np.empty(0, np.int64), *places])[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self._slots(every)] = True
-        self.budget = np.array([int(len(text) * EDITS) for _, text in items], np.int64)
-        lengths = np.array([len(text) for _, text in items], np.int64)
-        self.least = np.maximum(1, lengths - Q + 1 - self.budget * Q)
 
     @staticmethod
     def _slots(grams: np.ndarray) -> np.ndarray:
         return (grams * _SPREAD) >> np.uint64(64 - FILTER_BITS)
 
-    def search(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
-        """(item_id, start, end, edits) of every item's stretches in a plain text."""
+    def search(self, text: bytes) -> list[tuple[int | None, int, int, int]]:
+        """(item_id, start, end, edits) of every item's stretches in a plain text.
+
+        Of stretches of one item that overlap, the nearest to the item is kept.
+        """
+        text = b" " + text + b" "
+        found = []
+        for item_id, words in self.tiny:
+            at = text.find(words)
+            while at >= 0:
+                found.append((item_id, at, at + len(words), 0))
+                at = text.find(words, at + 1)
+        for start in range(0, len(text), SLICE):
+            part = text[start : start + SLICE + 4 * self.longest]
+            found += [(i, start + begin, start + end, edits) for i, begin, end, edits in self._search(part)]
+        kept: list[tuple[int | None, int, int, int]] = []
+        for hit in sorted(set(found), key=lambda x: (x[0] is None, x[0] or 0, x[1], x[3])):
+            if kept and kept[-1][0] == hit[0] and hit[1] < kept[-1][2] - 1:  # whole words may share a space
+                if hit[3] < kept[-1][3]:
+                    kept[-1] = hit
+            else:
+                kept.append(hit)
+        # places count without the space before the text, and those around whole words
+        return [(i, *self._bare(text, begin, end), edits) for i, begin, end, edits in kept]
+
+    @staticmethod
+    def _bare(text: bytes, begin: int, end: int) -> tuple[int, int]:
+        inner = text[begin:end]
+        return begin + len(inner) - len(inner.lstrip()) - 1, begin + len(inner.rstrip()) - 1
+
+    def _search(self, text: bytes) -> Iterator[tuple[int | None, int, int, int]]:
         grams = q_grams(text)
         at = np.flatnonzero(self.filter[self._slots(grams)])
         low = np.searchsorted(self.grams, grams[at], "left")
@@ -115,7 +165,7 @@ class ItemIndex:
         hit = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
         item, diagonal = self.item[hit], np.repeat(at, many) - self.place[hit]
         # every diagonal lies in two bands, so some band holds all that an alignment touches
-        width = 2 * self.budget[item] + 2
+        width = self.width[item]
         for half in (0, 1):
             band = (diagonal + half * width // 2) // width
             order = np.lexsort((band, item))
@@ -124,7 +174,7 @@ class ItemIndex:
             counts = np.diff(np.append(first, len(i)))
             for k in first[counts >= self.least[i[first]]].tolist():
                 item_id, words = self.items[i[k]]
-                budget, w = int(self.budget[i[k]]), int(width[order[k]])
+                budget, w = int(self.budget[i[k]]), int(self.width[i[k]])
                 begin = int(b[k]) * w - half * w // 2 - budget
                 begin, end = max(0, begin), min(len(text), begin + w + 2 * budget + len(words))
                 found = best_alignment(words, text[begin:end], budget)
@@ -132,13 +182,15 @@ class ItemIndex:
                     yield item_id, begin + found[1], begin + found[2], found[0]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, least_item: int = 1) -> DataFrame:
     """One row per document, item and place: doc_id, item_id, start, end, edits.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the
     benchmark.  Places are bytes of the plain text.  Items of fewer than
-    ``LEAST_ITEM`` plain bytes, null texts and empty texts find nothing;
-    repeated items and documents are found each on their own.  The benchmark is
+    ``LEAST_EDITED`` plain bytes are found as exact whole words; those of fewer than
+    ``least_item`` are left out.  Null texts and
+    items without letters or digits find nothing; repeated items and documents are
+    found each on their own.  The benchmark is
     a set of questions for all documents: it is searched in blocks of bounded
     size, one pass over the corpus for each.
     """
@@ -150,7 +202,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 rows = [
                     (doc_id, *found)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for found in dict.fromkeys(index.search(plain(text.as_py())))
+                    for found in index.search(plain(text.as_py()))
                 ]
                 columns = zip(*rows) if rows else [[] for _ in _ARROW]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], schema=_ARROW)
@@ -161,7 +213,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found, items, size = [], [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), "text").toLocalIterator():
         words = plain(text or "")
-        if len(words) < LEAST_ITEM:
+        if len(words) < least_item:
             continue
         if size + len(words) > BLOCK_BYTES and items:
             found.append(block(items))

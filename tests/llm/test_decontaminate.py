@@ -7,7 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratingsmith.llm.decontaminate import EDITS, best_alignment, find_passages, plain
+from ratingsmith.llm.decontaminate import EDITS, ItemIndex, best_alignment, find_passages, plain
 
 
 def least_edits(item, text):
@@ -50,7 +50,7 @@ def test_exact_and_edited_passages_are_found(spark, documents):
             expected[doc_id, item_id] = edits
     rows += [(100, None), (101, ""), (102, prose(5000)), (None, items[3][1]), (103, items[4][1][:100])]
     expected[None, 3] = 0
-    benchmark = spark.createDataFrame([*items, (50, None), (51, "short"), (None, items[0][1])], "item_id int, text string")
+    benchmark = spark.createDataFrame([*items, (50, None), (51, "?!"), (None, items[0][1])], "item_id int, text string")
     got = find_passages(documents(rows), benchmark).collect()
     found = {(r.doc_id, r.item_id): r.edits for r in got if r.item_id is not None}
     assert found == expected
@@ -62,3 +62,21 @@ def test_nothing_to_search(spark, documents):
     assert find_passages(documents([(1, "a" * 100)]), none).count() == 0
     some = spark.createDataFrame([(1, "a b c d " * 9)], "item_id int, text string")
     assert find_passages(documents([]), some).count() == 0
+
+
+def test_short_items_are_found_as_whole_words():
+    items = [(1, b"42"), (2, b"the red sea"), (3, b"blue"), (4, b"x" * 22)]
+    text = b"42 the red seas 42 42 the red sea blueish 142 the red sea blue"
+    got = ItemIndex(items).search(text)
+    assert [(i, text[a:b]) for i, a, b, _ in got] == [(1, b"42")] * 3 + [(2, b"the red sea")] * 2 + [(3, b"blue")]
+    assert {(i, a) for i, a, _, _ in got} == {(1, 0), (1, 16), (1, 19), (2, 22), (2, 46), (3, 58)}
+
+
+def test_repetitive_texts_stay_small():
+    passage = b"again " * 100
+    index = ItemIndex([(1, passage.strip()), (2, b"other words that are not there at all")])
+    text = b"again " * 500_000
+    got = index.search(text.strip())
+    assert got and {(i, edits) for i, _, _, edits in got} == {(1, 0)}
+    assert all(a[2] <= b[1] for a, b in zip(got, got[1:])) and len(got) < len(text) / len(passage)
+    assert index.search(b"begin " * 50 + passage[:-30] + b"agian again " * 2)[0][3] > 0

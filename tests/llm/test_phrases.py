@@ -65,6 +65,7 @@ def rows():
 @pytest.mark.parametrize(("support", "shard"), [(25, 1 << 25), (25, 3000), (3, 3000)])
 def test_phrases_equal_counting_all_runs(spark, rows, monkeypatch, support, shard):
     monkeypatch.setattr(phrases, "SHARD_BYTES", shard)
+    monkeypatch.setattr(phrases, "COUNT_BYTES", shard)
     monkeypatch.setattr(phrases, "SLICE_BYTES", 700)
     table = spark.createDataFrame([(*x, 7, "a") for x in rows], "lang string, text string, n int, phrase string")
     got = [tuple(r) for r in mine_collocations(table, support, 5, 60).orderBy("lang", "rank").collect()]
@@ -83,9 +84,8 @@ def test_words_of_a_shard():
     shard = Shard([b"One two", b"", b"three,four  FIVE"])
     assert [shard.phrase(k, 1) for k in range(5)] == [b"one", b"two", b"three", b"four", b"five"]
     assert shard.phrase(3, 2) == b"four five"
-    keys, whole = shard.keys(2, 1)
-    assert whole.tolist() == [True, False, False, True]
-    assert len(Shard([b""]).words) == 0 and len(Shard([b", ."]).keys(3, 1)[0]) == 0
+    assert (shard.sequence() == 0).tolist() == [False, False, True, False, True, False, False, True]
+    assert len(Shard([b""]).words) == len(Shard([b", ."]).words) == 0
 
 
 def test_no_texts(spark):
