@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith.llm.common import read_corpus, row_key
-from ratingsmith.llm.decontaminate import find_passages
+from ratingsmith.llm.decontaminate import LEAST_EDITED, find_passages
 from ratingsmith.llm.near_duplicates import surplus_rows
 from ratingsmith.llm.packing import pack_documents
 from ratingsmith.llm.toxicity import score_toxicity
@@ -43,9 +43,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of the folder's benchmark."""
+    """Documents without a passage of the folder's benchmark.
+
+    Items of a few words also stand in texts that never saw the benchmark, so they
+    reject nothing.
+    """
     keyed = docs.withColumn("doc_id", row_key(docs))
-    return _without(docs, find_passages(keyed, read_corpus(spark, data_dir, "benchmark")), "doc_id")
+    return _without(docs, find_passages(keyed, read_corpus(spark, data_dir, "benchmark"), LEAST_EDITED), "doc_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
