@@ -28,6 +28,11 @@ def exact():
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def remembered():
+    return SpacedEncoder(tokenizer_file())
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 513, rans.BLOCK + 7, 3 * rans.BLOCK])
 def test_segments_round_trip_and_blocks_decode_alone(size):
     rng = np.random.default_rng(size)
@@ -50,14 +55,11 @@ def test_one_repeated_id_and_damage():
 
 @settings(deadline=None)
 @given(text=st.text(st.sampled_from("ab1é'.s \n\t \u001c<|>"), max_size=30))
-def test_remembered_words_give_the_tokenizers_ids(exact, text):
-    got = np.frombuffer(SHARED(text), "<u4").tolist()
+def test_remembered_words_give_the_tokenizers_ids(exact, remembered, text):
+    got = np.frombuffer(remembered(text), "<u4").tolist()
     assert got == exact(text)
 
 
-SHARED = SpacedEncoder(tokenizer_file())
-
-
 def test_files_return_every_document_in_order(spark, documents, exact, tmp_path):
     rows = [(9, "last one  here"), (2, None), (None, "no id"), (4, "same"), (4, "same"), (5, "a b " * 3000)]
     write_token_files(documents(rows), tokenizer_file(), str(tmp_path / "ids"))
