@@ -19,6 +19,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,10 @@ from ratingsmith.llm.tokens import SentenceEncoder
 
 STRETCH = 1 << 20
 SENTENCE_CUT = 2
-INNER_CUT = 12
-INNER_STEP = 48
+INNER_CUT = 8
+INNER_STEP = 16
 SEQUENCE_COST = 16
-LEAST_UNPADDED = 512
+LEAST_UNPADDED = 64
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -46,6 +47,22 @@ def padding(length: int, window: int) -> int:
     return 0 if length & (length - 1) == 0 else window - length
 
 
+def _unpadded_pairs(at: list[int], window: int, least_unpadded: int) -> tuple[list[int], list[int]]:
+    """(ends, starts): numbers of places that lie a power of two apart, by end and then by length."""
+    places = np.array(at)
+    number = np.full(at[-1] + 1, -1)
+    number[places] = np.arange(len(at))
+    ends, starts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for k in range(window.bit_length()):
+        if least_unpadded <= 1 << k < window:
+            end = np.flatnonzero(places >= 1 << k)
+            start = number[places[end] - (1 << k)]
+            ends.append(end[start >= 0])
+            starts.append(start[start >= 0])
+    order = np.argsort(np.concatenate(ends), kind="stable")
+    return [x[order].tolist() for x in map(np.concatenate, (ends, starts))]
+
+
 def choose_cuts(
     places: list[int], costs: list[int], window: int, least_unpadded: int = LEAST_UNPADDED
 ) -> list[int]:
@@ -59,8 +76,9 @@ def choose_cuts(
     at = [0, *places]
     best = [0]  # least cost of everything before a place
     came = [0]
-    index = {0: 0}
-    short = [1 << k for k in range(window.bit_length()) if least_unpadded <= 1 << k < window]
+    ends, starts = _unpadded_pairs(at, window, least_unpadded)
+    ends.append(len(at))
+    pair = 0
     queue: deque[int] = deque([0])  # starts within the window by rising key
     keys = [0]  # best + place: what a padded sequence from there costs, up to its end
     for j, (place, cost) in enumerate(zip(places, costs), 1):
@@ -68,14 +86,14 @@ def choose_cuts(
             queue.popleft()
         start = queue[0]
         value = keys[start] + window - place
-        for length in short:
-            i = index.get(place - length)
-            if i is not None and best[i] < value:
+        while ends[pair] == j:
+            i = starts[pair]
+            if best[i] < value:
                 value, start = best[i], i
+            pair += 1
         value += cost + SEQUENCE_COST
         best.append(value)
         came.append(start)
-        index[place] = j
         key = value + place
         keys.append(key)
         while queue and keys[queue[-1]] >= key:
