@@ -12,6 +12,7 @@ but change none, since counts are summed by the phrases' words themselves.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 
@@ -24,8 +25,11 @@ from ratingsmith.llm.common import read_corpus, text_of
 from ratingsmith.operators.topk import top_k_per_group
 from ratingsmith.session import work_dir
 
-SHARD_BYTES = 1 << 25  # text of one language that is mined at a time
-SLICE_BYTES = 1 << 20  # and of which words are read at a time
+SHARD_BYTES = 5 << 24  # text of one language that is mined at a time
+COUNT_BYTES = 1 << 24  # text in which phrases are counted at a time
+SLICE_BYTES = 1 << 20  # text of which words are read at a time
+HELD_PHRASES = 1_000_000  # counts that one task holds at a time
+PART_BITS = 2  # keys are counted in so many halvings of their range
 MAP_BITS = 27
 UNKNOWN = "und"  # language of texts without one
 
@@ -65,7 +69,7 @@ class Shard:
                 begin = np.cumsum(lengths) - lengths
                 place = np.arange(len(inside)) - np.repeat(begin, lengths)
                 powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-                hashes.append(_mix(np.add.reduceat(_LETTERS[inside] * powers[place], begin)))
+                hashes.append(_mix(np.add.reduceat(_LETTERS[inside] * powers[place], begin)) | np.uint64(1))
             breaks = np.cumsum(kinds == _BREAK, dtype=np.int32)
             pieces.append(breaks[first] + piece)
             piece += int(breaks[-1])
@@ -83,18 +87,73 @@ class Shard:
             stop += 1
         return min(stop, len(self.text))
 
-    def keys(self, size: int, language: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``size`` words, and whether each stays within a piece."""
-        many = max(0, len(self.words) - size + 1)
-        rolled = np.full(many, language, np.uint64)
-        for k in range(size):
-            rolled = rolled * _BASE + self.words[k : k + many]
-        return _mix(rolled), self.pieces[:many] == self.pieces[size - 1 : size - 1 + many]
+    def sequence(self) -> np.ndarray:
+        """The words' hashes, with a zero after each piece."""
+        ends = np.flatnonzero(np.diff(self.pieces)) + 1
+        return np.append(np.insert(self.words, ends, 0), np.uint64(0))
 
     def phrase(self, at: int, size: int) -> bytes:
         return b" ".join(self.text[self.starts[at] : self.ends[at + size - 1]].lower().split())
 
 
+def run_keys(words: np.ndarray, size: int, language: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    many = max(0, len(words) - size + 1)
+    rolled = np.full(many, language, np.uint64)
+    for k in range(size):
+        rolled = rolled * _BASE + words[k : k + many]
+    return _mix(rolled)
+
+
+class Miner:
+    """All phrases of a shard that occur often enough, from shorter ones to longer ones.
+
+    ``words`` are arrays of hashes with a zero after each piece, so no phrase goes over
+    from one to the next.  Keys are counted a part of their range at a time, so
+    little more than the words themselves is held.
+    """
+
+    def __init__(self, words: list[np.ndarray], language: int, least: int) -> None:
+        self.words, self.language, self.least = words, language, least
+        self.alive = [x != 0 for x in words]  # where frequent runs of the last size begin
+
+    def _keys(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """(places, keys, length) in each array of runs whose shorter parts are frequent."""
+        for words, alive in zip(self.words, self.alive):
+            among = alive if size == 1 else alive[:-1] & alive[1:]
+            at = np.flatnonzero(among)
+            yield at, run_keys(words, size, self.language)[at], len(among)
+
+    def _keep(self, size: int, chosen: Callable[[np.ndarray], np.ndarray]) -> None:
+        kept = []
+        for at, keys, length in self._keys(size):
+            alive = np.zeros(length, bool)
+            alive[at[chosen(keys)]] = True
+            kept.append(alive)
+        self.alive = kept
+
+    def skip_to_pairs(self, pairs: np.ndarray) -> None:
+        """Begin with the pairs in a bitmap instead of mining them."""
+        self._keep(2, lambda keys: in_map(pairs, keys))
+
+    def mine(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of frequent runs of ``size`` words, and their counts."""
+        found, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for part in range(1 << PART_BITS):
+            keys = [x[x >> np.uint64(64 - PART_BITS) == part] for _, x, _ in self._keys(size)]
+            seen, many = np.unique(np.concatenate(keys), return_counts=True)
+            found.append(seen[many >= self.least])
+            counts.append(many[many >= self.least])
+        frequent = np.concatenate(found)
+
+        def among(keys: np.ndarray) -> np.ndarray:
+            near = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+            return frequent[near] == keys if len(frequent) else np.zeros(len(keys), bool)
+
+        self._keep(size, among)
+        return frequent, np.concatenate(counts)
+
+
 def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys the bitmap may hold."""
     return bits[keys >> np.uint64(70 - MAP_BITS)] >> (keys & np.uint64(63)) & np.uint64(1) == 1
@@ -114,8 +173,8 @@ def _language(name: str) -> int:
     return int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little")
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, Shard]]:
-    """Languages' texts in turn, as (language, bytes of the whole language, shard)."""
+def _portions(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[str, int, Shard]]:
+    """Languages' texts, as (language, bytes of the whole language, texts of about ``most`` bytes)."""
     texts: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
     totals: dict[str, int] = {}
@@ -125,7 +184,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, Shard
             totals[lang] = total
             texts.setdefault(lang, []).append(text.as_py())
             sizes[lang] = sizes.get(lang, 0) + len(texts[lang][-1])
-            if sizes[lang] >= SHARD_BYTES:
+            if sizes[lang] >= most:
                 yield lang, totals[lang], Shard(texts.pop(lang))
                 sizes[lang] = 0
     for lang in list(texts):
@@ -138,61 +197,83 @@ def _mine(sizes: tuple[int, ...], support: int, pairs: np.ndarray | None) -> Cal
     A row without a key tells how many occurrences the shard may hide of any phrase.
     """
 
+    def mined(lang: str, total: int, size: int, words: list[np.ndarray]) -> pa.RecordBatch:
+        code, least = _language(lang), -(-support * size // total)
+        miner = Miner(words, code, least)
+        if sizes[0] > 1:
+            miner.skip_to_pairs(pairs)
+        found, counts = zip(*map(miner.mine, sizes))
+        keys = np.concatenate([np.zeros(1, np.uint64), *found]).view(np.int64)
+        over = np.concatenate([[least - 1], np.concatenate(counts) - least + 1])
+        columns = [
+            pa.array(np.full(len(keys), code, np.uint64).view(np.int64)),
+            pa.array(keys, mask=np.arange(len(keys)) == 0),
+            pa.array(over.astype(np.int64)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["language", "key", "over"])
+
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, total, shard in _shards(batches):
-            code = _language(lang)
-            least = -(-support * (len(shard.text) + 1) // total)
-            found, over = [np.zeros(1, np.uint64)], [np.full(1, least - 1)]
-            alive = None
-            for size in sizes:
-                keys, whole = shard.keys(size, code)
-                if size == 3:
-                    alive = in_map(pairs, shard.keys(2, code)[0])
-                if alive is not None:
-                    whole = whole & alive[:-1] & alive[1:]
-                seen, counts = np.unique(keys[whole], return_counts=True)
-                kept = counts >= least
-                found.append(seen[kept])
-                over.append(counts[kept] - least + 1)
-                alive = whole & np.isin(keys, found[-1])
-            keys = np.concatenate(found).view(np.int64)
-            columns = [
-                pa.array(np.full(len(keys), code, np.uint64).view(np.int64)),
-                pa.array(keys, mask=np.arange(len(keys)) == 0),
-                pa.array(np.concatenate(over).astype(np.int64)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["language", "key", "over"])
+        words: dict[str, list[np.ndarray]] = {}
+        read: dict[str, int] = {}
+        totals: dict[str, int] = {}
+        for lang, totals[lang], portion in _portions(batches, SLICE_BYTES):
+            words.setdefault(lang, []).append(portion.sequence())
+            read[lang] = read.get(lang, 0) + len(portion.text) + 1
+            if read[lang] >= 2 * SHARD_BYTES:
+                yield mined(lang, totals[lang], read.pop(lang), words.pop(lang))
+        for lang in list(words):
+            yield mined(lang, totals[lang], read.pop(lang), words.pop(lang))
 
     return mine
 
 
+def _dealt(texts: DataFrame) -> DataFrame:
+    """The texts dealt into few large shards of each language.
+
+    That keeps the lowered support high, and the counts to be added up few.
+    """
+    shard = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("total") / SHARD_BYTES))
+    return texts.withColumn("shard", shard).repartition("lang", "shard").select("lang", "total", "text")
+
+
 def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, pairs: np.ndarray | None) -> DataFrame:
     """Keys of all phrases that may have the support over all shards."""
     spark = texts.sparkSession
     path = work_dir(spark, "frequent_phrases")
-    texts.mapInArrow(_mine(sizes, support, pairs), "language bigint, key bigint, over bigint").groupBy("language", "key").agg(
-        F.sum("over").alias("over")
-    ).write.parquet(path)
+    found = _dealt(texts).mapInArrow(_mine(sizes, support, pairs), "language bigint, key bigint, over bigint")
+    found.groupBy("language", "key").agg(F.sum("over").alias("over")).write.parquet(path)
     mined = spark.read.parquet(path)
     hidden = mined.where("key is null").select("language", F.col("over").alias("hidden"))
-    return mined.where("key is not null").join(F.broadcast(hidden), "language").where(F.col("over") + F.col("hidden") >= support).select("key")
+    keys = mined.where("key is not null").join(F.broadcast(hidden), "language")  # one row for each language
+    return keys.where(F.col("over") + F.col("hidden") >= support).select("key")
 
 
 def _count(longest: int, wanted: np.ndarray) -> Callable:
+    def counted(lang: str, seen: Counter[bytes]) -> pa.RecordBatch:
+        total = seen.pop(b"", 0)
+        phrases = [None, *seen]
+        words = [0, *(phrase.count(b" ") + 1 for phrase in seen)]
+        columns = [pa.array([lang] * len(words)), pa.array(phrases, pa.binary()), pa.array(words, pa.int32())]
+        columns.append(pa.array([total, *seen.values()], pa.int64()))
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "a"])
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(language, phrase, words, count) of each shard; all words count under a null phrase."""
-        for lang, _, shard in _shards(batches):
-            code = _language(lang)
-            phrases, words, counts = [None], [0], [len(shard.words)]
+        """(lang, phrase, words, count) of each shard; all words count under a null phrase."""
+        seen: dict[str, Counter[bytes]] = {}
+        for lang, _, shard in _portions(batches, COUNT_BYTES):
+            code, counts = _language(lang), seen.setdefault(lang, Counter())
+            counts[b""] += len(shard.words)
             for size in range(1, longest + 1):
-                keys, whole = shard.keys(size, code)
+                keys = run_keys(shard.words, size, code)
+                whole = shard.pieces[: len(keys)] == shard.pieces[size - 1 :]
                 places = np.flatnonzero(whole & in_map(wanted, keys))
                 _, first, many = np.unique(keys[places], return_index=True, return_counts=True)
-                phrases += [shard.phrase(at, size) for at in places[first].tolist()]
-                words += [size] * len(many)
-                counts += many.tolist()
-            columns = [pa.array([lang] * len(counts)), pa.array(phrases, pa.binary()), pa.array(words, pa.int32()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "a"])
+                for at, n in zip(places[first].tolist(), many.tolist()):
+                    counts[shard.phrase(at, size)] += n
+            if len(counts) > HELD_PHRASES:
+                yield counted(lang, seen.pop(lang))
+        for lang, counts in seen.items():
+            yield counted(lang, counts)
 
     return count
 
@@ -211,7 +292,7 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> D
     keys = _candidates(texts, (1, 2), support, None)
     if longest > 2:
         keys = keys.unionByName(_candidates(texts, tuple(range(3, longest + 1)), support, bitmap(keys)))
-    counted = texts.mapInArrow(_count(longest, bitmap(keys)), "lang string, phrase binary, words int, a bigint")
+    counted = _dealt(texts).mapInArrow(_count(longest, bitmap(keys)), "lang string, phrase binary, words int, a bigint")
     path = work_dir(spark, "counted_phrases")
     phrase = F.col("phrase").cast("string").alias("phrase")
     counted.groupBy("lang", phrase, "words").agg(F.sum("a").alias("a")).where(
