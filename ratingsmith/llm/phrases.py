@@ -153,6 +153,14 @@ class Miner:
         self._keep(size, among)
         return frequent, np.concatenate(counts)
 
+    def parts(self) -> np.ndarray:
+        """Keys of the single words in the frequent pairs mined last."""
+        found = [np.empty(0, np.uint64)]
+        for words, alive in zip(self.words, self.alive):
+            at = np.flatnonzero(alive)
+            found.append(np.unique(run_keys(words, 1, self.language)[np.concatenate([at, at + 1])]))
+        return np.unique(np.concatenate(found))
+
 
 def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys the bitmap may hold."""
@@ -191,7 +199,7 @@ def _portions(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[st
         yield lang, totals[lang], Shard(texts.pop(lang))
 
 
-def _mine(sizes: tuple[int, ...], support: int, pairs: np.ndarray | None) -> Callable:
+def _mine(sizes: tuple[int, ...], support: int, pairs: np.ndarray | None, alone: bool) -> Callable:
     """Keys of locally frequent phrases; ``over`` is what their counts have beyond the least missed.
 
     A row without a key tells how many occurrences the shard may hide of any phrase.
@@ -202,7 +210,10 @@ def _mine(sizes: tuple[int, ...], support: int, pairs: np.ndarray | None) -> Cal
         miner = Miner(words, code, least)
         if sizes[0] > 1:
             miner.skip_to_pairs(pairs)
-        found, counts = zip(*map(miner.mine, sizes))
+        found, counts = map(list, zip(*map(miner.mine, sizes)))
+        if sizes[0] == 1 and not alone:  # each is wanted, however often it occurs elsewhere
+            found[0] = miner.parts()
+            counts[0] = np.full(len(found[0]), support + least - 1)
         keys = np.concatenate([np.zeros(1, np.uint64), *found]).view(np.int64)
         over = np.concatenate([[least - 1], np.concatenate(counts) - least + 1])
         columns = [
@@ -236,11 +247,13 @@ def _dealt(texts: DataFrame) -> DataFrame:
     return texts.withColumn("shard", shard).repartition("lang", "shard").select("lang", "total", "text")
 
 
-def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, pairs: np.ndarray | None) -> DataFrame:
+def _candidates(
+    texts: DataFrame, sizes: tuple[int, ...], support: int, pairs: np.ndarray | None = None, alone: bool = True
+) -> DataFrame:
     """Keys of all phrases that may have the support over all shards."""
     spark = texts.sparkSession
     path = work_dir(spark, "frequent_phrases")
-    found = _dealt(texts).mapInArrow(_mine(sizes, support, pairs), "language bigint, key bigint, over bigint")
+    found = _dealt(texts).mapInArrow(_mine(sizes, support, pairs, alone), "language bigint, key bigint, over bigint")
     found.groupBy("language", "key").agg(F.sum("over").alias("over")).write.parquet(path)
     mined = spark.read.parquet(path)
     hidden = mined.where("key is null").select("language", F.col("over").alias("hidden"))
@@ -278,9 +291,10 @@ def _count(longest: int, wanted: np.ndarray) -> Callable:
     return count
 
 
-def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> DataFrame:
+def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, alone: bool = True) -> DataFrame:
     """``lang, phrase, words, a``: phrases of up to ``longest`` words that occur ``support`` times.
 
+    Without ``alone``, single words that no frequent pair contains may be left out.
     The row with a null phrase has the number of all words of the language.
     """
     spark = docs.sparkSession
@@ -289,7 +303,7 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> D
     totals = texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 1).alias("total"))
     # one row for each language
     texts = texts.join(F.broadcast(totals), "lang").select("lang", "total", "text")
-    keys = _candidates(texts, (1, 2), support, None)
+    keys = _candidates(texts, (1, 2), support, alone=alone)
     if longest > 2:
         keys = keys.unionByName(_candidates(texts, tuple(range(3, longest + 1)), support, bitmap(keys)))
     counted = _dealt(texts).mapInArrow(_count(longest, bitmap(keys)), "lang string, phrase binary, words int, a bigint")
@@ -318,7 +332,7 @@ def mine_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top
     outside a longer candidate is left out.  Ties go to the larger a, then to
     the phrase in byte order.  A table without texts gives no rows.
     """
-    found = frequent_phrases(docs, support, longest)
+    found = frequent_phrases(docs, support, longest, alone=False)
     totals = found.where("phrase is null").select("lang", F.col("a").alias("n"))
     found = found.where("phrase is not null")
     several = found.where("words > 1").withColumn("split", F.split("phrase", " "))
