@@ -224,11 +224,16 @@ def validated_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_validated(merged: DataFrame, path: str) -> str:
-    """Write judged rows partitioned by outcome as the next version; return its folder."""
-    judged = prepare.with_outcome(merged)
-    return versioned.write_next_with(
-        merged.sparkSession, path, lambda target: judged.write.mode("errorifexists").partitionBy("outcome").parquet(target)
-    )
+    """Write judged rows partitioned by outcome as the next version; return its folder.
+
+    A task keeps one file open for each outcome.  Otherwise Spark would sort all its
+    rows by outcome first, and a file of ratings holds many millions of short rows.
+    """
+    spark, judged = merged.sparkSession, prepare.with_outcome(merged)
+    with session.setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(prepare.OUTCOMES))):
+        return versioned.write_next_with(
+            spark, path, lambda target: judged.write.mode("errorifexists").partitionBy("outcome").parquet(target)
+        )
 
 
 def read_training(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratingsmith.plans import prepare
+from ratingsmith.plans import inputs, prepare
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -68,3 +68,18 @@ def test_casting_edge_values(spark):
     got = [tuple(r) for r in cast_ratings(raw).collect()]
     assert [g[2] for g in got] == [8, 8, 8, 8, -1, 10, None, None, None, None, None, None, 7, -8, None, 0]
     assert got[12][:2] == (None, None)
+
+
+def test_outcomes_are_written_without_sorting(spark, sf001, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = prepare.versioned.write_next_with
+
+    def recorded(*args):
+        seen.append(int(spark.conf.get(key)))
+        return write(*args)
+
+    before = spark.conf.get(key)
+    monkeypatch.setattr(prepare.versioned, "write_next_with", recorded)
+    prepare.write_validated(inputs.merged(spark, sf001), str(tmp_path / "judged"))
+    assert seen == [4]  # one open file for each outcome
+    assert spark.conf.get(key) == before
