@@ -38,6 +38,12 @@ def test_pairs_of_someone_who_likes_everything(spark, monkeypatch):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_liked_titles_are_paired_without_joining_lists(spark):
+    likes = spark.createDataFrame([(1, 1), (1, 2)], "user_id int, item_id int")
+    plan = opinions.liked_pairs(likes, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1  # with the titles that have enough fans
+
+
 def solved(rows, damping):
     """Both offsets from all equations at once."""
     users, items = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
