@@ -16,7 +16,7 @@ from ratingsmith.llm.decontaminate import LEAST_EDITED, find_passages
 from ratingsmith.llm.near_duplicates import surplus_rows
 from ratingsmith.llm.packing import pack_documents
 from ratingsmith.llm.toxicity import score_toxicity
-from ratingsmith.session import work_dir
+from ratingsmith.session import store, work_dir
 
 
 def _without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
@@ -34,9 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, with the lowest id, of each group of near copies and repeated rows."""
-    path = work_dir(spark, "surplus_rows")
-    surplus_rows(docs).write.partitionBy("repeated").parquet(path)
-    surplus = spark.read.schema("row bigint, repeated boolean").parquet(path)
+    surplus = store(surplus_rows(docs), work_dir(spark, "surplus_rows"), "repeated")
     repeated = surplus.where("repeated").select("row")
     once = docs.join(repeated, row_key(docs) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
     return _without(docs, surplus, "row").unionByName(once)
@@ -69,7 +67,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table, writing what each one returns."""
     docs = read_corpus(spark, data_dir)
     for name, stage in STAGES:
-        path = work_dir(spark, name)
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store(stage(spark, docs, data_dir), work_dir(spark, name))
     return docs

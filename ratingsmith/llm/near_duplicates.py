@@ -23,10 +23,11 @@ from pyspark.sql.window import Window
 
 from ratingsmith.llm.common import read_corpus, row_key, small_batches, text_of, words
 from ratingsmith.llm.components import connected_components
-from ratingsmith.session import work_dir
+from ratingsmith.session import store, work_dir
 
 WORD_MEMORY = 200_000
 BLOCK_SHINGLES = 1_000_000  # n-grams that one task joins at a time
+MOST_GROUPS = 64  # of a dealing, which are hashed: enough to bring linked sets together
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,7 +79,9 @@ def group_hashes(found: np.ndarray, likeness: Fraction, bounds: list[int]) -> np
     """Hashes of which two linked sets have at least one in common.
 
     Few groups may leave only an empty one in common, which has no hash, so
-    they are dealt several times; the chance to miss a link stays below 1e-8.
+    they are dealt several times.  Of many groups the first ``MOST_GROUPS`` are
+    hashed, over a third of which linked sets share, so a long text has no more
+    hashes than a short one.  The chance to miss a link stays below 1e-8.
     ``bounds`` are the size classes.  The lowest bit tells the two dealings apart.
     """
     own = int(np.searchsorted(bounds, len(found), "right")) - 1
@@ -88,6 +91,9 @@ def group_hashes(found: np.ndarray, likeness: Fraction, bounds: list[int]) -> np
         for deal in range(1 if groups > 20 else 2 if groups > 8 else 8):
             dealt = mix(found + _scaled(deal + 1))
             group = dealt % np.uint64(groups)
+            if groups > MOST_GROUPS:
+                hashed = group < MOST_GROUPS
+                dealt, group = dealt[hashed], group[hashed]
             order = np.argsort(group)
             group = group[order]
             first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
@@ -106,12 +112,13 @@ def least_shared(size: int, likeness: Fraction, bounds: list[int]) -> list[int]:
     """How many group hashes of even and of odd dealing a set must share to have a link at all.
 
     Where two linked sets differ, their n-grams fall into random groups, so over a
-    third of many groups stay equal; the bar lies over six deviations below that.
+    third of many groups stay equal; the bar lies so far below that that less than
+    one linked set in 1e8 misses it.
     """
     own = int(np.searchsorted(bounds, size, "right")) - 1
     least = [1 << 30, 1 << 30]
     for scheme in range(max(0, own - 1), own + 1):
-        groups = group_count(scheme, likeness, bounds)
+        groups = min(MOST_GROUPS, group_count(scheme, likeness, bounds))
         least[scheme & 1] = max(1, int(0.34 * groups - 2.2 * groups**0.5))
     return least
 
@@ -224,13 +231,8 @@ def linked_rows(docs: DataFrame, size: int = 5, likeness: Fraction = Fraction(4,
     last; it is null for texts without words.
     """
     spark = docs.sparkSession
-    path = work_dir(spark, "shingle_sets")
-    sets_of(docs, size, likeness).write.parquet(path)
-    members = spark.read.parquet(path)
-
-    path = work_dir(spark, "shared_groups")
-    shared_groups(members).write.parquet(path)
-    near = stars(spark.read.parquet(path)).select("a", "b")
+    members = store(sets_of(docs, size, likeness), work_dir(spark, "shingle_sets"))
+    near = stars(store(shared_groups(members), work_dir(spark, "shared_groups"))).select("a", "b")
     hoods = connected_components(near).select(F.col("node").alias("set"), F.col("component").alias("hood"))
 
     # one document stands for each set; large neighbourhoods are cut into blocks

@@ -9,7 +9,14 @@ import numpy as np
 import pytest
 
 from ratingsmith.llm.components import connected_components
-from ratingsmith.llm.near_duplicates import group_hashes, least_shared, link_sets, near_duplicate_groups, size_classes
+from ratingsmith.llm.near_duplicates import (
+    MOST_GROUPS,
+    group_hashes,
+    least_shared,
+    link_sets,
+    near_duplicate_groups,
+    size_classes,
+)
 
 
 def shingle_set(text, size):
@@ -70,6 +77,13 @@ def test_sets_that_can_link_share_a_group_hash():
             assert shared
 
 
+def test_long_texts_have_no_more_group_hashes_than_short_ones():
+    bounds = size_classes(Fraction(4, 5))
+    for size in [400, 4000, 40000]:
+        found = np.unique(np.random.default_rng(size).integers(0, 1 << 63, size).astype(np.uint64))
+        assert len(group_hashes(found, Fraction(4, 5), bounds)) <= 2 * MOST_GROUPS
+
+
 def test_long_chains_become_one_component(spark):
     chain = spark.range(1, 200).selectExpr("id * 7919 % 200 as a", "(id + 1) * 7919 % 200 as b")
     extra = spark.createDataFrame([(500, 501), (501, 500), (7, 7), (None, 3)], "a bigint, b bigint")
