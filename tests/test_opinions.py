@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingsmith import session
 from ratingsmith.operators import opinions
 from ratingsmith.plans import inputs
 from ratingsmith.plans import opinions as plans
@@ -68,6 +70,22 @@ def test_fair_ratings_solve_all_equations(spark):
         assert all(abs(r.fair_rating - shift - expected[r.item_id]) < 1e-5 for r in got)
 
 
+def test_fair_ratings_deal_out_pairs_by_user_only_once(spark, monkeypatch):
+    plans_of = []
+
+    def store(table, path):
+        plans_of.append(table._jdf.queryExecution().executedPlan().toString())
+        return session.store(table, path)
+
+    monkeypatch.setattr(opinions, "store", store)
+    rows = [(user, user % item, 1 + user % 9) for user in range(60) for item in range(1, 6)]
+    opinions.fair_ratings(spark.createDataFrame(rows, RATING)).collect()
+    steps = plans_of[2:]
+    assert steps and all("InMemoryTableScan" in plan for plan in steps)
+    again = re.compile(r"hashpartitioning\(user_id#\d+, \d+\), ENSURE_REQUIREMENTS")
+    assert not [plan for plan in steps if again.search(plan)]
+
+
 def test_harsh_raters_do_not_sink_a_title(spark):
     # made-up raters: those of title 1 score everything three lower
     quality = {1: 9, 2: 8, 3: 7, 4: 6}
