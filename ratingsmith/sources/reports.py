@@ -23,7 +23,10 @@ PARTITIONS = ["user_id", "type"]
 
 
 def _one_file_per_list(df: DataFrame, order_col: str) -> DataFrame:
-    return df.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, order_col)
+    # A fixed number of tasks: lists are short but many, and Spark would leave them
+    # all to one task by their size, which then writes file after file.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks, *PARTITIONS).sortWithinPartitions(*PARTITIONS, order_col)
 
 
 def _writer(df: DataFrame):

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from ratingsmith.functions.tags import explode_tags
 from ratingsmith.operators import candidates, prepare, stats
 from ratingsmith.plans import analysis
-from ratingsmith.sources import csv
+from ratingsmith.sources import csv, reports
 
 CATALOG_CSV = (
     "ID,Name,English name,Genres,Studios,Type\n"
@@ -181,3 +182,13 @@ def test_generic_quoted_reader_matches_header_names(spark):
         fh.write('b,a\n"x, ""y""",1\n"two\nlines",2\n')
     rows = csv.read_csv_quoted(spark, path, "b string, a string").collect()
     assert [(r["a"], r["b"]) for r in rows] == [("1", 'x, "y"'), ("2", "two\nlines")]
+
+
+def test_exported_lists_are_shared_out_among_tasks(spark, tmp_path):
+    lists = spark.range(40).selectExpr(
+        "int(id) user_id", "'TV' type", "1 rank", "int(id) item_id", "'made up' name", "'made up' english_name", "9.3D rating"
+    )
+    out = reports.write_lists_csv(lists, str(tmp_path / "csv"))
+    files = list(Path(out.removeprefix("file:")).rglob("part-*.csv"))
+    assert len(files) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 1
